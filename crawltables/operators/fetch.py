@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import is_success
+from ..functions.columns import is_success, url_host
+from ..sources.snapshot import LATEST_RESPONSES_SQL as _LATEST
+from .frontier import LAYER_ONE_SQL as _LAYER_ONE
 
 __all__ = [
     "answer_requests", "successful_responses", "readable_bodies", "host_fetch_summary",
@@ -48,8 +50,6 @@ def host_fetch_summary(fetches: DataFrame) -> DataFrame:
     ``fetches`` must hold one row per fetch id.  The host is NULL for URLs
     without ``://`` and forms its own group.
     """
-    from ..functions.columns import url_host
-
     st = F.col("status")
     return (
         fetches.select(url_host("url").alias("host"), "url", "status", F.octet_length("body").alias("n"), "fetched_at")
@@ -64,3 +64,36 @@ def host_fetch_summary(fetches: DataFrame) -> DataFrame:
             F.max("fetched_at").alias("last_fetch"),
         )
     )
+
+
+# DuckDB statements of the same results, used to test these jobs.
+
+FETCH_RESPONSES_SQL = f"""
+SELECT r.job_id, r.position, r.url, s.fetch_id, s.status,
+       CASE WHEN s.url IS NULL THEN 'no response' ELSE s.error END AS error, s.body
+FROM ({_LAYER_ONE}) r LEFT JOIN ({_LATEST}) s ON r.url = s.url
+"""
+
+SUCCESSFUL_RESPONSES_SQL = f"""
+SELECT url, fetch_id, status, body FROM ({_LATEST}) WHERE status BETWEEN 200 AND 299
+"""
+
+READABLE_BODIES_SQL = f"""
+SELECT url, fetch_id, CAST(octet_length(body) AS BIGINT) AS body_bytes
+FROM ({_LATEST}) WHERE status BETWEEN 200 AND 299 AND body IS NOT NULL
+"""
+
+HOST_FETCH_SUMMARY_SQL = """
+WITH f AS (SELECT DISTINCT ON (fetch_id) * FROM responses),
+h AS (
+  SELECT CASE WHEN strpos(url, '://') > 0 THEN lower(regexp_extract(url, '://([^/?#:]*)', 1)) END AS host, *
+  FROM f
+)
+SELECT host, count(*) AS fetches, count(DISTINCT url) AS urls,
+       count(*) FILTER (WHERE status BETWEEN 200 AND 299) AS ok,
+       count(*) FILTER (WHERE status IS NOT NULL AND NOT status BETWEEN 200 AND 299) AS http_error,
+       count(*) FILTER (WHERE status IS NULL) AS failed,
+       CAST(coalesce(sum(octet_length(body)), 0) AS BIGINT) AS body_bytes,
+       max(fetched_at) AS last_fetch
+FROM h GROUP BY host
+"""

@@ -64,3 +64,37 @@ def build_requests(jobs: DataFrame, user_agent: str) -> DataFrame:
             F.lit("User-Agent"), F.lit(user_agent), F.lit("Referer"), F.col("url")
         ).alias("headers"),
     )
+
+
+# DuckDB statements of the same results, used to test these jobs.
+WHITE_SPACE_SQL = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+SEED_PIECES_SQL = """
+SELECT job_id, crawl_layer_num, CAST(pos AS INTEGER) AS position, piece
+FROM crawl_jobs, unnest(string_split(seed_urls, ',')) WITH ORDINALITY AS t(piece, pos)
+WHERE seed_urls IS NOT NULL
+"""
+
+SEED_URLS_SQL = f"""
+SELECT job_id, position, 1 AS layer,
+       regexp_replace(piece, '^{WHITE_SPACE_SQL}+|{WHITE_SPACE_SQL}+$', '', 'g') AS url
+FROM ({SEED_PIECES_SQL})
+"""
+
+FILTER_FRONTIER_SQL = f"""
+SELECT job_id, position, piece AS url FROM ({SEED_PIECES_SQL}) WHERE starts_with(piece, 'http')
+"""
+
+TRIM_FRONTIER_SQL = f"""
+SELECT job_id, position,
+       regexp_replace(url, '^{WHITE_SPACE_SQL}+|{WHITE_SPACE_SQL}+$', '', 'g') AS url
+FROM ({FILTER_FRONTIER_SQL})
+"""
+
+LAYER_ONE_SQL = f"""
+SELECT * FROM (
+  SELECT job_id, crawl_layer_num AS depth, position,
+         regexp_replace(piece, '^{WHITE_SPACE_SQL}+|{WHITE_SPACE_SQL}+$', '', 'g') AS url
+  FROM ({SEED_PIECES_SQL})
+) WHERE starts_with(url, 'http')
+"""

@@ -30,3 +30,13 @@ def latest_responses(responses: DataFrame, columns=None) -> DataFrame:
 def distinct_fetches(responses: DataFrame) -> DataFrame:
     """One row per fetch id: replayed copies of a fetch are identical, so any one is kept."""
     return responses.dropDuplicates(["fetch_id"])
+
+
+# DuckDB statement of the same snapshot, used to test it.
+LATEST_RESPONSES_SQL = """
+SELECT url, fetch_id, status, error, content_type, body, fetched_at, attempts FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rn,
+         count(DISTINCT fetch_id) OVER (PARTITION BY url) AS attempts
+  FROM responses
+) WHERE rn = 1
+"""
