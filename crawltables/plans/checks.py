@@ -77,8 +77,8 @@ WITH p AS (
   FROM crawl_jobs
 ), s AS (
   SELECT job_id, crawl_layer_num, pieces,
-         list_filter(list_transform(pieces, x -> regexp_replace(x, '^{_WS}+|{_WS}+$', '', 'g')),
-                     x -> starts_with(x, 'http')) AS seeds
+         list_filter(list_transform(pieces, lambda x: regexp_replace(x, '^{_WS}+|{_WS}+$', '', 'g')),
+                     lambda x: starts_with(x, 'http')) AS seeds
   FROM p
 )
 SELECT job_id, CAST(len(pieces) AS INTEGER) AS pieces, CAST(len(seeds) AS INTEGER) AS seeds,
