@@ -18,7 +18,7 @@ from .html5 import extract
 for _module in (_charset, _html5, sys.modules[__name__]):
     cloudpickle.register_pickle_by_value(_module)
 
-__all__ = ["PARSED", "DECODED", "parse_body", "decode_html"]
+__all__ = ["PARSED", "DECODED", "parse_body", "decode_html", "casefold"]
 
 PARSED = T.StructType([
     T.StructField("charset", T.StringType()),
@@ -58,3 +58,9 @@ def decode_html(body: pd.Series, content_type: pd.Series) -> pd.DataFrame:
         charsets.append(charset)
         htmls.append(html)
     return pd.DataFrame({"charset": charsets, "html": htmls})
+
+
+@F.pandas_udf(T.StringType())
+def casefold(values: pd.Series) -> pd.Series:
+    """Unicode default (full) case folding, e.g. 'ß' and 'SS' both become 'ss'."""
+    return values.str.casefold()

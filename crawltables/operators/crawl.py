@@ -7,8 +7,8 @@ never that bag: each layer is one row per ``(job_id, url)`` with a
 multiplicities and sums them again.  Each page is fetched and parsed once,
 whatever the number of visits.
 
-Each layer is reliably checkpointed, which cuts the lineage and keeps the
-plan the same size at every depth.
+Every few layers the frontier is reliably checkpointed, which cuts the
+lineage and bounds the plan size at any depth.
 """
 
 from __future__ import annotations
@@ -25,7 +25,12 @@ from ..session import checkpoint_dir
 from ..sources.snapshot import latest_responses
 from .frontier import layer_one_requests
 
-__all__ = ["Site", "stored_site", "Crawl", "crawl", "crawl_no_revisit"]
+__all__ = ["Site", "stored_site", "Crawl", "crawl", "crawl_no_revisit", "CHECKPOINT_EVERY"]
+
+# Layers are planned lazily and run as one query (repeated subplans share
+# their shuffles); every few layers the frontier is checkpointed, which cuts
+# the lineage and lets a crawl whose frontier died out stop early.
+CHECKPOINT_EVERY = 4
 
 
 @dataclass
@@ -34,9 +39,10 @@ class Site:
 
     ``pages``: one row per URL of the snapshot with ``status``, ``readable``,
     ``visited`` (2xx, a body and a title), and for visited URLs ``title``,
-    ``text``, ``links`` and ``link_num``.  ``targets``: per visited URL, each
-    stripped http link with its multiplicity ``n``, hash-partitioned by URL so
-    every layer's join shuffles only the frontier.
+    ``text``, ``links`` and ``link_num``; it is checkpointed, so bodies are
+    parsed once.  ``targets``: per visited URL, each stripped http link with
+    its multiplicity ``n``, hash-partitioned by URL so every layer's join
+    shuffles only the frontier and reuses one shuffle of the links.
     """
 
     pages: DataFrame
@@ -84,10 +90,9 @@ def stored_site(responses: DataFrame) -> Site:
         pages.where("visited")
         .select("url", F.explode("links").alias("link"))
         .select("url", ustrip("link").alias("target"))
+        .repartition(partitions, "url")
         .groupBy("url", "target")
         .agg(F.count("*").alias("n"))
-        .repartition(partitions, "url")
-        .checkpoint()
     )
     return Site(pages, targets)
 
@@ -161,14 +166,15 @@ def crawl(jobs: DataFrame, site: Site) -> Crawl:
         .groupBy("job_id", "depth", "url")
         .agg(F.count("*").alias("requests"))
         .withColumn("layer", F.lit(1))
-        .checkpoint()
     )
     layers = [first]
     frontier = first
     for layer in range(1, _max_depth(jobs)):
-        frontier = _expand(frontier, site, layer).checkpoint()
-        if frontier.isEmpty():
-            break
+        frontier = _expand(frontier, site, layer)
+        if layer % CHECKPOINT_EVERY == 0:
+            frontier = frontier.checkpoint()
+            if frontier.isEmpty():
+                break
         layers.append(frontier)
     requests = reduce(DataFrame.unionByName, layers).select(
         "job_id", F.col("layer").cast("int").alias("layer"), "url", F.col("requests").cast("bigint").alias("requests")
@@ -188,26 +194,24 @@ def crawl_no_revisit(jobs: DataFrame, site: Site) -> DataFrame:
         .select("job_id", "depth", "url")
         .distinct()
         .withColumn("layer", F.lit(1))
-        .checkpoint()
     )
     layers = [first]
-    seen = first.select("job_id", "url")
     frontier = first
     for layer in range(1, _max_depth(jobs)):
-        nxt = (
+        seen = reduce(DataFrame.unionByName, [f.select("job_id", "url") for f in layers])
+        frontier = (
             frontier.where(F.col("depth") > layer)
             .join(site.targets, "url")
             .select("job_id", "depth", F.col("target").alias("url"))
             .distinct()
             .join(seen, ["job_id", "url"], "left_anti")
             .withColumn("layer", F.lit(layer + 1))
-            .checkpoint()
         )
-        if nxt.isEmpty():
-            break
-        layers.append(nxt)
-        seen = seen.unionByName(nxt.select("job_id", "url"))
-        frontier = nxt
+        if layer % CHECKPOINT_EVERY == 0:
+            frontier = frontier.checkpoint()
+            if frontier.isEmpty():
+                break
+        layers.append(frontier)
     requests = reduce(DataFrame.unionByName, layers)
     state = site.pages.select("url", "visited")
     return requests.join(state, "url", "left").select(
