@@ -139,3 +139,13 @@ def preview(edges: DataFrame, pages: DataFrame, links: DataFrame, n: int = 3) ->
     p = top(pages, "page", ["page_url"], F.col("page_url"), F.lit(None).cast("string"))
     lk = top(links, "link", ["page1_url", "page2_url"], F.col("page1_url"), F.col("page2_url"))
     return e.unionByName(p).unionByName(lk)
+
+
+def depth_histogram(rows: DataFrame) -> DataFrame:
+    """Per job and layer: distinct URLs first requested there, and how many became pages."""
+    first = rows.groupBy("job_id", "url").agg(
+        F.min("layer").alias("layer"), F.max(F.col("visited").cast("int")).alias("_visited")
+    )
+    return first.groupBy("job_id", "layer").agg(
+        F.count("*").alias("new_urls"), F.sum("_visited").cast("bigint").alias("new_pages")
+    )

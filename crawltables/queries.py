@@ -466,3 +466,8 @@ def stream_crawl_jobs(spark: SparkSession, root: str) -> DataFrame:
         appends, scratch_path(spark, "crawl_job_stream"),
     ).awaitTermination()
     return spark.read.parquet(appends).select("page_id", "page_url", "page_title", "page_html_doc", "page_link_num")
+
+
+def crawl_depth_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Per job and layer: distinct URLs first requested there and how many became pages."""
+    return stats.depth_histogram(_crawl(spark, root).rows())

@@ -113,3 +113,13 @@ def test_empty_inputs(spark):
     assert c.requests.count() == 0
     assert tb.page_table(c).count() == 0
     assert tb.page_table(c).columns == ["page_id", "page_url", "page_title", "page_html_doc", "page_content", "page_link_num"]
+
+
+def test_depth_histogram(crawled):
+    requests, _ = fx.brute_force()
+    first = {}
+    for (job, layer, url) in requests:
+        first[(job, url)] = min(layer, first.get((job, url), layer))
+    expected = Counter((job, layer) for (job, _), layer in first.items())
+    got = {(r.job_id, r.layer): r.new_urls for r in stats.depth_histogram(crawled.rows()).collect()}
+    assert got == dict(expected)
