@@ -90,7 +90,9 @@ def host_fetch_summary(spark: SparkSession, root: str) -> DataFrame:
 # -- extraction ---------------------------------------------------------------
 
 def _parsed(spark, root):
-    return ex.parse_pages(ex.readable_fetches(distinct_fetches(_responses(spark, root))))
+    # Replayed copies are identical, so filtering before de-duplicating is the
+    # same and keeps unreadable bodies out of the shuffle.
+    return ex.parse_pages(distinct_fetches(ex.readable_fetches(_responses(spark, root))))
 
 
 def read_bodies(spark: SparkSession, root: str) -> DataFrame:
