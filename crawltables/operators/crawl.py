@@ -7,8 +7,8 @@ never that bag: each layer is one row per ``(job_id, url)`` with a
 multiplicities and sums them again.  Each page is fetched and parsed once,
 whatever the number of visits.
 
-Every few layers the frontier is reliably checkpointed, which cuts the
-lineage and bounds the plan size at any depth.
+Each layer's frontier is reliably checkpointed, which cuts the lineage and
+keeps the plan the same size at every depth.
 """
 
 from __future__ import annotations
@@ -27,9 +27,8 @@ from .frontier import layer_one_requests
 
 __all__ = ["Site", "stored_site", "Crawl", "crawl", "crawl_no_revisit", "CHECKPOINT_EVERY"]
 
-# Layers are planned lazily and run as one query (repeated subplans share
-# their shuffles); every few layers the frontier is checkpointed, which cuts
-# the lineage and lets a crawl whose frontier died out stop early.
+# Every layer is checkpointed, so no layer is computed twice and the lineage
+# stays one layer deep; every few layers an empty frontier ends the crawl early.
 CHECKPOINT_EVERY = 4
 
 
@@ -41,8 +40,8 @@ class Site:
     ``visited`` (2xx, a body and a title), and for visited URLs ``title``,
     ``text``, ``links`` and ``link_num``; it is checkpointed, so bodies are
     parsed once.  ``targets``: per visited URL, each stripped http link with
-    its multiplicity ``n``, hash-partitioned by URL so every layer's join
-    shuffles only the frontier and reuses one shuffle of the links.
+    its multiplicity ``n``, hash-partitioned by URL and checkpointed, so every
+    layer's join shuffles only the frontier.
     """
 
     pages: DataFrame
@@ -93,6 +92,7 @@ def stored_site(responses: DataFrame) -> Site:
         .repartition(partitions, "url")
         .groupBy("url", "target")
         .agg(F.count("*").alias("n"))
+        .checkpoint()
     )
     return Site(pages, targets)
 
@@ -170,11 +170,9 @@ def crawl(jobs: DataFrame, site: Site) -> Crawl:
     layers = [first]
     frontier = first
     for layer in range(1, _max_depth(jobs)):
-        frontier = _expand(frontier, site, layer)
-        if layer % CHECKPOINT_EVERY == 0:
-            frontier = frontier.checkpoint()
-            if frontier.isEmpty():
-                break
+        frontier = _expand(frontier, site, layer).checkpoint()
+        if layer % CHECKPOINT_EVERY == 0 and frontier.isEmpty():
+            break
         layers.append(frontier)
     requests = reduce(DataFrame.unionByName, layers).select(
         "job_id", F.col("layer").cast("int").alias("layer"), "url", F.col("requests").cast("bigint").alias("requests")
@@ -207,10 +205,9 @@ def crawl_no_revisit(jobs: DataFrame, site: Site) -> DataFrame:
             .join(seen, ["job_id", "url"], "left_anti")
             .withColumn("layer", F.lit(layer + 1))
         )
-        if layer % CHECKPOINT_EVERY == 0:
-            frontier = frontier.checkpoint()
-            if frontier.isEmpty():
-                break
+        frontier = frontier.checkpoint()
+        if layer % CHECKPOINT_EVERY == 0 and frontier.isEmpty():
+            break
         layers.append(frontier)
     requests = reduce(DataFrame.unionByName, layers)
     state = site.pages.select("url", "visited")

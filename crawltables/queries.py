@@ -214,9 +214,13 @@ def enrich_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Page and link keys of the crawl that break a column limit, with the reason."""
+    """Page and link keys of the crawl that break a column limit, written to a reject table."""
+    from .session import scratch_path
+
     c = _crawl(spark, root)
-    return tb.reject_rows(tb.page_rows(c), tb.link_rows(c))
+    path = scratch_path(spark, "rejects")
+    tb.reject_rows(tb.page_rows(c), tb.link_rows(c)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # -- statistics ---------------------------------------------------------------
