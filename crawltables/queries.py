@@ -84,7 +84,11 @@ def readable_bodies(spark: SparkSession, root: str) -> DataFrame:
 
 def host_fetch_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per host of the fetch log: attempts, URLs, outcomes, bytes, last fetch."""
-    return fetch_ops.host_fetch_summary(distinct_fetches(_responses(spark, root)))
+    # Only small columns reach the de-duplicating shuffle: bodies become their length first.
+    fetches = _responses(spark, root).select(
+        "fetch_id", "url", "status", F.octet_length("body").alias("body_bytes"), "fetched_at"
+    )
+    return fetch_ops.host_fetch_summary(distinct_fetches(fetches))
 
 
 # -- extraction ---------------------------------------------------------------
@@ -257,7 +261,7 @@ def latest_responses(spark: SparkSession, root: str) -> DataFrame:
     """Write the stored backend's snapshot (latest fetch per URL) and return it."""
     from .session import scratch_path
 
-    snap = _latest(_responses(spark, root)).select(
+    snap = _latest(_responses(spark, root), attempts=True).select(
         "url", "fetch_id", "status", "error", "content_type", "body", "fetched_at", "attempts"
     )
     path = scratch_path(spark, "snapshot")

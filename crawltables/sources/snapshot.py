@@ -10,21 +10,27 @@ __all__ = ["latest_responses", "distinct_fetches"]
 _COLUMNS = ["fetch_id", "status", "error", "content_type", "body", "fetched_at"]
 
 
-def latest_responses(responses: DataFrame, columns=None) -> DataFrame:
+def latest_responses(responses: DataFrame, columns=None, attempts: bool = False) -> DataFrame:
     """Per exact URL, the fetch with the latest ``fetched_at``, ties to the largest ``fetch_id``.
 
-    A single aggregation with map-side partial aggregation, so a URL fetched
-    millions of times (a hub home page) never gathers its rows in one task.
-    ``attempts`` counts the URL's distinct fetch ids; replayed copies are one.
+    A single ``max_by`` aggregation with map-side partial aggregation: each
+    task ships one row per URL it saw, so a URL fetched millions of times (a
+    hub home page) never moves all its bodies.  With ``attempts``, the count
+    of the URL's distinct fetch ids (replayed copies are one) is computed
+    separately over ``(url, fetch_id)`` pairs only, and joined on the URL.
     """
     cols = list(columns or _COLUMNS)
     picked = [c for c in cols if c != "fetch_id"]
     order = F.struct("fetched_at", "fetch_id")
-    agg = responses.groupBy("url").agg(
-        F.max_by(F.struct("fetch_id", *picked), order).alias("r"),
-        F.count_distinct("fetch_id").alias("attempts"),
+    latest = responses.groupBy("url").agg(F.max_by(F.struct("fetch_id", *picked), order).alias("r"))
+    latest = latest.select("url", *[F.col("r." + c).alias(c) for c in ["fetch_id", *picked]])
+    if not attempts:
+        return latest
+    counts = (
+        responses.select("url", "fetch_id").distinct()
+        .groupBy("url").agg(F.count("*").alias("attempts"))
     )
-    return agg.select("url", *[F.col("r." + c).alias(c) for c in ["fetch_id", *picked]], "attempts")
+    return latest.join(counts, "url")
 
 
 def distinct_fetches(responses: DataFrame) -> DataFrame:
