@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import http_links, is_success, ustrip
 from ..functions.udfs import parse_body
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, shuffle_partitions
 from ..sources.snapshot import latest_responses
 from .frontier import layer_one_requests
 
-__all__ = ["Site", "stored_site", "Crawl", "crawl", "crawl_no_revisit", "CHECKPOINT_EVERY"]
+__all__ = [
+    "Site", "parse_snapshot", "index_links", "stored_site", "Crawl", "crawl", "crawl_no_revisit",
+    "CHECKPOINT_EVERY",
+]
 
 # Every layer is checkpointed, so no layer is computed twice and the lineage
 # stays one layer deep; every few layers an empty frontier ends the crawl early.
@@ -57,13 +60,10 @@ class Site:
         )
 
 
-def stored_site(responses: DataFrame) -> Site:
-    """Parse the current response of every URL once and index its links."""
-    spark = responses.sparkSession
-    checkpoint_dir(spark)
-    snap = latest_responses(responses, columns=["fetch_id", "status", "content_type", "body", "fetched_at"])
-    ok = is_success("status")
-    readable = ok & F.col("body").isNotNull()
+def parse_snapshot(snap: DataFrame) -> DataFrame:
+    """Site pages from one row per URL (``url, fetch_id, status, content_type, body``), checkpointed."""
+    checkpoint_dir(snap.sparkSession)
+    readable = is_success("status") & F.col("body").isNotNull()
     parsed = snap.select(
         "url",
         "fetch_id",
@@ -83,8 +83,12 @@ def stored_site(responses: DataFrame) -> Site:
         F.when(visited, F.col("p.text")).alias("text"),
         F.when(visited, http_links(F.col("p.hrefs"))).alias("links"),
     ).withColumn("link_num", F.when(F.col("visited"), F.size("links")))
-    pages = pages.checkpoint()
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return pages.checkpoint()
+
+
+def index_links(pages: DataFrame) -> Site:
+    """The site over parsed ``pages``: the link index, hash-partitioned by URL and checkpointed."""
+    partitions = shuffle_partitions(pages.sparkSession)
     targets = (
         pages.where("visited")
         .select("url", F.explode("links").alias("link"))
@@ -97,6 +101,12 @@ def stored_site(responses: DataFrame) -> Site:
     return Site(pages, targets)
 
 
+def stored_site(responses: DataFrame) -> Site:
+    """Parse the current response of every URL once and index its links."""
+    snap = latest_responses(responses, columns=["fetch_id", "status", "content_type", "body", "fetched_at"])
+    return index_links(parse_snapshot(snap))
+
+
 def _max_depth(jobs: DataFrame) -> int:
     value = jobs.agg(F.max("crawl_layer_num")).first()[0]
     return int(value or 0)

@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 from ..functions.columns import url_host
 from ..plans.saving import open_table
 from ..sources.tables import RESPONSES
-from .crawl import Crawl, _expand, _max_depth, stored_site
+from ..sources.snapshot import latest_responses
+from .crawl import Crawl, _expand, _max_depth, index_links, parse_snapshot
 from .frontier import layer_one_requests
+from ..session import shuffle_partitions
 
 __all__ = ["urllib_transport", "FetchSettings", "fetch_live", "live_crawl"]
 
@@ -109,7 +111,7 @@ def fetch_live(requests: DataFrame, transport=urllib_transport, settings: FetchS
     """Fetch ``requests`` (``url``, ``headers``, optional ``proxy``) once each, host by host."""
     settings = settings or FetchSettings()
     spark = requests.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(spark)
     if "proxy" not in requests.columns:
         requests = requests.withColumn("proxy", F.lit(None).cast("string"))
     by_host = (
@@ -134,9 +136,9 @@ def live_crawl(
 ) -> Crawl:
     """Crawl the jobs over live HTTP, fetching each distinct URL once.
 
-    Each layer's URLs that are not in the fetch table yet are fetched and
-    appended to ``fetch_path`` (created if missing); the layer is then
-    expanded over everything fetched so far.  A crawl restarted with the same
+    Each layer's URLs that are not in the fetch table yet are fetched,
+    appended to ``fetch_path`` (created if missing) and parsed; the layer is
+    then expanded over everything fetched so far.  A crawl restarted with the same
     ``fetch_path`` reuses what was already fetched.
     """
     settings = settings or FetchSettings()
@@ -149,15 +151,23 @@ def live_crawl(
         .checkpoint()
     )
 
+    parts = []
+
     def fetch_missing(frontier):
+        """Fetch the frontier's URLs not fetched yet; parse only those; index all pages."""
         fetched = open_table(spark, fetch_path, RESPONSES)
-        wanted = frontier.select("url").distinct().join(fetched.select("url").distinct(), "url", "left_anti")
+        known = fetched.select("url").distinct()
+        if not parts:
+            # Pages fetched by an earlier run of this crawl.
+            parts.append(parse_snapshot(latest_responses(fetched)))
+        wanted = frontier.select("url").distinct().join(known, "url", "left_anti")
         headers = F.create_map(F.lit("User-Agent"), F.lit(settings.user_agent), F.lit("Referer"), F.col("url"))
         start = (fetched.agg(F.max("fetch_id")).first()[0] or 0) + 1
         new = fetch_live(wanted.withColumn("headers", headers), transport, settings)
         new = new.withColumn("fetch_id", F.col("fetch_id") + F.lit(start)).checkpoint()
         new.write.mode("append").parquet(fetch_path)
-        return stored_site(open_table(spark, fetch_path, RESPONSES))
+        parts.append(parse_snapshot(latest_responses(new)))
+        return index_links(reduce(DataFrame.unionByName, parts))
 
     layers = [first]
     frontier = first

@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-__all__ = ["checkpoint_dir", "scratch_path", "table_path"]
+__all__ = ["checkpoint_dir", "scratch_path", "table_path", "shuffle_partitions"]
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -40,3 +40,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` in a folder of Parquet tables."""
     return f"{root.rstrip('/')}/{name}.parquet"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, or the default parallelism when it is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(1, int(value))
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism
