@@ -15,11 +15,23 @@ from .operators import crawl as crawl_ops
 from .operators import extract as ex
 from .operators import fetch as fetch_ops
 from .operators import frontier as fr
-from .operators import stats
+from .operators import graph, stats
 from .operators import tables as tb
+from .operators.batches import assign_batches as split
+from .plans.checks import import_links, key_violations
+from .plans.checks import validate_crawl_jobs as validate
+from .plans.ingest import ingest_responses as ingest
+from .plans.saving import candidate_rows
+from .plans.upsert import current_pages
+from .plans.upsert import upsert_pages as merge
+from .session import scratch_path
+from .sources import proxies as px
 from .sources.snapshot import distinct_fetches
 from .sources.snapshot import latest_responses as _latest
-from .sources.tables import read_table
+from .sources.tables import SCHEMAS, read_table
+from .streaming.crawl_jobs import start_crawl_job_stream
+from .streaming.fetch_stats import fetch_stats_view, start_fetch_stats_stream
+from .streaming.pages import page_view, start_page_stream
 
 DEFAULT_USER_AGENT = "crawltables/1.0"
 
@@ -219,8 +231,6 @@ def enrich_links(spark: SparkSession, root: str) -> DataFrame:
 
 def reject_rows(spark: SparkSession, root: str) -> DataFrame:
     """Page and link keys of the crawl that break a column limit, written to a reject table."""
-    from .session import scratch_path
-
     c = _crawl(spark, root)
     path = scratch_path(spark, "rejects")
     tb.reject_rows(tb.page_rows(c), tb.link_rows(c)).write.parquet(path)
@@ -259,8 +269,6 @@ def preview(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_responses(spark: SparkSession, root: str) -> DataFrame:
     """Write the stored backend's snapshot (latest fetch per URL) and return it."""
-    from .session import scratch_path
-
     snap = _latest(_responses(spark, root), attempts=True).select(
         "url", "fetch_id", "status", "error", "content_type", "body", "fetched_at", "attempts"
     )
@@ -281,74 +289,54 @@ def _stored(spark, root):
 
 def in_degree(spark: SparkSession, root: str) -> DataFrame:
     """Per stored link target: distinct linking pages and whether it is stored."""
-    from .operators import graph
-
     pages, links = _stored(spark, root)
     return graph.in_degree(links, pages)
 
 
 def out_degree_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Stored pages by number of stored outgoing links."""
-    from .operators import graph
-
     pages, links = _stored(spark, root)
     return graph.out_degree_histogram(pages, links)
 
 
 def host_link_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Link counts between source and target hosts."""
-    from .operators import graph
-
     return graph.host_link_matrix(read_table(spark, root, "stored_links"))
 
 
 def orphan_pages(spark: SparkSession, root: str) -> DataFrame:
     """Stored pages no other stored page links to."""
-    from .operators import graph
-
     pages, links = _stored(spark, root)
     return graph.orphan_pages(pages, links)
 
 
 def collation_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot URLs a case-insensitive key would merge with a different stored URL."""
-    from .operators import graph
-
     return graph.collation_collisions(_responses(spark, root), read_table(spark, root, "stored_pages"))
 
 
 def page_rank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank (damping 0.85) of every URL in the stored link graph."""
-    from .operators import graph
-
     return graph.page_rank(read_table(spark, root, "stored_links"))
 
 
 def connected_sites(spark: SparkSession, root: str) -> DataFrame:
     """Hosts grouped into weakly connected components of the host link graph."""
-    from .operators import graph
-
     return graph.connected_hosts(read_table(spark, root, "stored_links"))
 
 
 def approx_distinct_targets(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct link targets per source host."""
-    from .operators import graph
-
     return graph.approx_distinct_targets(read_table(spark, root, "stored_links"))
 
 
 def approx_top_linked(spark: SparkSession, root: str) -> DataFrame:
     """The 20 most linked-to URLs by distinct linking pages."""
-    from .operators import graph
-
     return graph.top_linked(read_table(spark, root, "stored_links"), 20)
 
 
 def dead_links(spark: SparkSession, root: str) -> DataFrame:
     """Stored link targets whose current response is missing, failed or not 2xx."""
-    from .operators import graph
-
     snap = _latest(_responses(spark, root), columns=["fetch_id", "status", "error", "fetched_at"])
     return graph.dead_links(read_table(spark, root, "stored_links"), snap)
 
@@ -357,18 +345,13 @@ def dead_links(spark: SparkSession, root: str) -> DataFrame:
 
 def read_proxies(spark: SparkSession, root: str) -> DataFrame:
     """Proxy records parsed into (record_id, host, port); malformed ones are quarantined."""
-    from .session import scratch_path
-    from .sources.proxies import parse_proxies
-
-    good, bad = parse_proxies(read_table(spark, root, "proxy_records"))
+    good, bad = px.parse_proxies(read_table(spark, root, "proxy_records"))
     bad.write.parquet(scratch_path(spark, "proxy_quarantine"))
     return good
 
 
 def assign_proxies(spark: SparkSession, root: str) -> DataFrame:
     """Layer-1 plain-http requests routed through one proxy per host."""
-    from .sources import proxies as px
-
     good, _ = px.parse_proxies(read_table(spark, root, "proxy_records"))
     requests = fr.layer_one_requests(_jobs(spark, root)).select("job_id", "position", "url")
     return px.assign_proxies(requests, good).select("job_id", "position", "url", "proxy_host", "proxy_port")
@@ -378,9 +361,6 @@ def assign_proxies(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_crawl_jobs(spark: SparkSession, root: str) -> DataFrame:
     """Seed and depth checks per job; jobs that cannot run are written to a report."""
-    from .plans.checks import validate_crawl_jobs as validate
-    from .session import scratch_path
-
     report = validate(_jobs(spark, root))
     report.where(~F.col("runnable")).write.parquet(scratch_path(spark, "invalid_jobs"))
     return report
@@ -388,9 +368,6 @@ def validate_crawl_jobs(spark: SparkSession, root: str) -> DataFrame:
 
 def import_stored_tables(spark: SparkSession, root: str) -> DataFrame:
     """Stored links with both ends' ids and titles; duplicate keys go to a report."""
-    from .plans.checks import import_links, key_violations
-    from .session import scratch_path
-
     pages, links = _stored(spark, root)
     key_violations(pages, links).write.parquet(scratch_path(spark, "key_violations"))
     return import_links(pages, links)
@@ -398,9 +375,6 @@ def import_stored_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_responses(spark: SparkSession, root: str) -> DataFrame:
     """One clean decoded row per HTML fetch; other fetches are quarantined with a reason."""
-    from .plans.ingest import ingest_responses as ingest
-    from .session import scratch_path
-
     clean, quarantine = ingest(_responses(spark, root))
     clean_path = scratch_path(spark, "clean_responses")
     clean.write.parquet(clean_path)
@@ -410,9 +384,6 @@ def ingest_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_pages(spark: SparkSession, root: str) -> DataFrame:
     """The stored page table with the snapshot's current pages merged in by URL."""
-    from .plans.upsert import current_pages, upsert_pages as merge
-    from .session import scratch_path
-
     site = crawl_ops.stored_site(_responses(spark, root))
     merged = merge(read_table(spark, root, "stored_pages"), current_pages(site.pages))
     path = scratch_path(spark, "page_table")
@@ -422,8 +393,6 @@ def upsert_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def load_stats(spark: SparkSession, root: str) -> DataFrame:
     """Offered, inserted, duplicate and rejected rows per table for a save of the crawl."""
-    from .plans.saving import candidate_rows
-
     pages, links = candidate_rows(_crawl(spark, root))
     stored_pages, stored_links = _stored(spark, root)
     return stats.load_stats(pages, links, stored_pages, stored_links)
@@ -431,24 +400,18 @@ def load_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_batches(spark: SparkSession, root: str, batch_rows: int = 1000) -> DataFrame:
     """Stored page rows split into ceil(n / batch_rows) balanced, repeatable write batches."""
-    from .operators.batches import assign_batches as split
-
     return split(read_table(spark, root, "stored_pages"), "page_id", batch_rows)
 
 
 # -- streaming ------------------------------------------------------------------
 
 def _stream_table(spark, root, name):
-    from .sources.tables import _SCHEMAS
 
-    return spark.readStream.schema(_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def stream_extract_pages(spark: SparkSession, root: str) -> DataFrame:
     """Run the page stream over all stored responses and return the upserted page table."""
-    from .session import scratch_path
-    from .streaming.pages import page_view, start_page_stream
-
     log = scratch_path(spark, "page_log")
     start_page_stream(_stream_table(spark, root, "responses"), log, scratch_path(spark, "page_stream")).awaitTermination()
     return page_view(spark, log)
@@ -456,9 +419,6 @@ def stream_extract_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_fetch_stats(spark: SparkSession, root: str) -> DataFrame:
     """Run the hourly fetch-outcome stream over all stored responses and return every hour."""
-    from .session import scratch_path
-    from .streaming.fetch_stats import fetch_stats_view, start_fetch_stats_stream
-
     sink, ckpt = scratch_path(spark, "fetch_stats"), scratch_path(spark, "fetch_stats_stream")
     start_fetch_stats_stream(_stream_table(spark, root, "responses"), sink, ckpt).awaitTermination()
     return fetch_stats_view(spark, sink, ckpt)
@@ -466,9 +426,6 @@ def stream_fetch_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_crawl_jobs(spark: SparkSession, root: str) -> DataFrame:
     """Crawl jobs as they arrive and return every page row the stream appended."""
-    from .session import scratch_path
-    from .streaming.crawl_jobs import start_crawl_job_stream
-
     site = crawl_ops.stored_site(_responses(spark, root))
     appends = scratch_path(spark, "page_appends")
     start_crawl_job_stream(

@@ -13,7 +13,7 @@ from ..session import table_path
 
 __all__ = [
     "RESPONSES", "CRAWL_JOBS", "STORED_PAGES", "STORED_LINKS", "PROXY_RECORDS",
-    "PAGE_TABLE", "LINK_TABLE", "REJECTS", "read_table",
+    "PAGE_TABLE", "LINK_TABLE", "REJECTS", "SCHEMAS", "read_table",
 ]
 
 RESPONSES = T.StructType([
@@ -72,7 +72,7 @@ REJECTS = T.StructType([
     T.StructField("offered", T.LongType()),
 ])
 
-_SCHEMAS = {
+SCHEMAS = {
     "responses": RESPONSES,
     "crawl_jobs": CRAWL_JOBS,
     "stored_pages": STORED_PAGES,
@@ -83,4 +83,4 @@ _SCHEMAS = {
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` (``<root>/<name>.parquet``) with its declared schema."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
