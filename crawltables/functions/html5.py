@@ -105,6 +105,14 @@ _VOID = frozenset("area br embed img keygen wbr input param source track hr imag
 _HEAD_ONLY = frozenset("base basefont bgsound link meta".split())
 _TABLE_PARTS = frozenset("caption col colgroup frame tbody td tfoot th thead tr".split())
 
+# Start tags that leave SVG or MathML content and go back to HTML.
+_BREAKOUT = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li "
+    "listing menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split()
+)
+# Foreign elements whose content is parsed as HTML.
+_INTEGRATION = frozenset("foreignobject desc title mi mo mn ms mtext annotation-xml".split())
+
 # Text states entered by a start tag: (kind, decodes references)
 _RCDATA = frozenset(("title", "textarea"))
 _RAWTEXT = frozenset(("style", "xmp", "iframe", "noembed", "noframes"))
@@ -170,11 +178,12 @@ def _script_end(s: str, pos: int) -> int:
 
 
 class _Element:
-    __slots__ = ("name", "attrs")
+    __slots__ = ("name", "attrs", "foreign")
 
-    def __init__(self, name, attrs):
+    def __init__(self, name, attrs, foreign=False):
         self.name = name
         self.attrs = attrs
+        self.foreign = foreign
 
 
 _MARKER = _Element("#marker", None)
@@ -248,10 +257,11 @@ class _Document:
             data = stripped
             self._to_body()
         if "\x00" in data:
-            data = data.replace("\x00", "")
+            data = data.replace("\x00", "�" if self.in_foreign() else "")
             if not data:
                 return
-        self._reconstruct()
+        if not self.in_foreign():
+            self._reconstruct()
         self._emit(data)
 
     def text_element(self, name: str, data: str):
@@ -263,9 +273,26 @@ class _Document:
         self._emit(data, name in ("script", "style"))
 
     # -- start tags ----------------------------------------------------------
-    def start_tag(self, name: str, attrs: dict) -> str | None:
+    def in_foreign(self) -> bool:
+        """True when the current node is an SVG or MathML element outside an integration point."""
+        return bool(self.stack) and self.stack[-1].foreign and self.stack[-1].name not in _INTEGRATION
+
+    def _pop_foreign(self):
+        while self.stack and self.stack[-1].foreign and self.stack[-1].name not in _INTEGRATION:
+            self.stack.pop()
+
+    def start_tag(self, name: str, attrs: dict, self_closing: bool = False) -> str | None:
         """Process a start tag; returns the name of a text element to enter, if any."""
         self.skip_lf = False
+        if self.mode == _IN_BODY and self.in_foreign():
+            if name in _BREAKOUT or (name == "font" and ({"color", "face", "size"} & attrs.keys())):
+                self._pop_foreign()
+            else:
+                el = self._new_element(name, attrs)
+                el.foreign = True
+                if not self_closing:
+                    self.stack.append(el)
+                return None
         while True:
             mode = self.mode
             if mode == _INITIAL:
@@ -297,9 +324,9 @@ class _Document:
                 if name == "body":
                     return None
                 continue
-            return self._body_start(name, attrs)
+            return self._body_start(name, attrs, self_closing)
 
-    def _body_start(self, name, attrs):
+    def _body_start(self, name, attrs, self_closing=False):
         if name in ("html", "body", "head") or name in _TABLE_PARTS:
             return None
         if name in _HEAD_ONLY:
@@ -381,6 +408,12 @@ class _Document:
             return "xmp"
         elif name in ("iframe", "noembed"):
             return name
+        elif name in ("svg", "math"):
+            self._reconstruct()
+            el = self._push(name, attrs)
+            el.foreign = True
+            if self_closing:
+                self.stack.pop()
         elif name in ("optgroup", "option"):
             if self.stack and self.stack[-1].name == "option":
                 self.stack.pop()
@@ -426,6 +459,17 @@ class _Document:
         self._body_end(name)
 
     def _body_end(self, name):
+        if self.stack and self.stack[-1].foreign:
+            if name in ("br", "p") and self.in_foreign():
+                self._pop_foreign()
+            else:
+                for i in range(len(self.stack) - 1, -1, -1):
+                    el = self.stack[i]
+                    if not el.foreign:
+                        break
+                    if el.name == name:
+                        del self.stack[i:]
+                        return
         if name == "template":
             if self.template:
                 self.template -= 1
@@ -625,8 +669,8 @@ class _Document:
 def _read_tag(s: str, i: int, n: int):
     """Tokenize a tag whose name starts at ``i``.
 
-    Returns ``(name, attrs, end)`` or ``None`` when the input ends inside the
-    tag, in which case the tag is dropped.
+    Returns ``(name, attrs, end, self_closing)`` or ``None`` when the input
+    ends inside the tag, in which case the tag is dropped.
     """
     m = _TAG_NAME_RE.match(s, i)
     name = m.group().lower().replace("\x00", "�")
@@ -638,13 +682,13 @@ def _read_tag(s: str, i: int, n: int):
             return None
         c = s[j]
         if c == ">":
-            return name, attrs, j + 1
+            return name, attrs, j + 1, False
         if c == "/":
             j += 1
             if j >= n:
                 return None
             if s[j] == ">":
-                return name, attrs, j + 1
+                return name, attrs, j + 1, True
             continue
         # attribute name; a leading '=' belongs to the name
         start = j
@@ -738,8 +782,8 @@ def extract(html: str | None):
             tag = _read_tag(s, k, n)
             if tag is None:
                 break
-            name, attrs, i = tag
-            enter = doc.start_tag(name, attrs)
+            name, attrs, i, self_closing = tag
+            enter = doc.start_tag(name, attrs, self_closing)
             if enter is not None:
                 if enter == "plaintext":
                     doc.text_element("plaintext", s[i:].replace("\x00", "�"))
@@ -781,6 +825,10 @@ def extract(html: str | None):
         if c == "!":
             if s.startswith("--", k + 1):
                 i = _comment_end(s, k + 3)
+            elif s.startswith("[CDATA[", k + 1) and doc.in_foreign():
+                e = s.find("]]>", k + 8)
+                doc.characters(s[k + 8:] if e < 0 else s[k + 8:e])
+                i = n if e < 0 else e + 3
             else:
                 e = s.find(">", k + 1)
                 i = n if e < 0 else e + 1

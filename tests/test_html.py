@@ -43,6 +43,12 @@ CASES = [
     ("<textarea>\nab</textarea>", None, "ab", []),
     # template contents are not in the document
     ("<template><a href=t>in</a></template>out", None, "out", []),
+    # an SVG title is not the document's title, and SVG text is not raw text
+    ('<svg><title>icon &amp;</title><a href="s">x</a><path/></svg><title>T</title>', "T", "icon &xT", ["s"]),
+    # CDATA sections are text inside SVG, bogus comments outside
+    ("<svg><![CDATA[a<b]]></svg><![CDATA[c]]>d", None, "a<bd", []),
+    # an HTML block element breaks out of SVG
+    ("<svg><p>x</p></svg>y", None, "xy", []),
 ]
 
 
