@@ -59,7 +59,7 @@ def test_resume_after_partial_save(spark, crawled):
     pages, _ = saving.candidate_rows(crawled)
     empty = spark.createDataFrame([], PAGE_TABLE)
     some = saving.append_new(
-        saving._page_out(pages.where(F.col("reason").isNull())), empty, ["page_url"], "page_id",
+        saving.table_page_rows(pages.where(F.col("reason").isNull())), empty, ["page_url"], "page_id",
         ["first_layer", "page_url"], saving.PAGE_COLUMNS,
     ).where("page_id % 2 = 1")
     some.write.parquet(part[0])
