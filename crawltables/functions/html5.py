@@ -113,9 +113,9 @@ _BREAKOUT = frozenset(
 # Foreign elements whose content is parsed as HTML.
 _INTEGRATION = frozenset("foreignobject desc title mi mo mn ms mtext annotation-xml".split())
 
-# Text states entered by a start tag: (kind, decodes references)
+# Raw-text elements whose character references are decoded (RCDATA); the others
+# (script, style, xmp, iframe, noembed, noframes, plaintext) keep their text as is.
 _RCDATA = frozenset(("title", "textarea"))
-_RAWTEXT = frozenset(("style", "xmp", "iframe", "noembed", "noframes"))
 
 _INITIAL, _BEFORE_HEAD, _IN_HEAD, _AFTER_HEAD, _IN_BODY = range(5)
 
