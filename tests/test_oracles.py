@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from duck_compare import assert_same_rows, duck
 from crawltables import queries
 from crawltables.operators import fetch, frontier, graph
 from crawltables.plans import checks
