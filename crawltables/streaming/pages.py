@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.columns import is_success
 from ..functions.udfs import parse_body
 
-__all__ = ["newest_pages", "start_page_stream", "page_view"]
+__all__ = ["newest_pages", "start_page_stream", "page_view", "compact_log"]
 
 
 def newest_pages(fetches: DataFrame) -> DataFrame:
@@ -49,10 +49,34 @@ def start_page_stream(responses: DataFrame, log_path: str, checkpoint_path: str,
     return writer.start()
 
 
-def page_view(spark: SparkSession, log_path: str) -> DataFrame:
-    """The page table: the newest logged row per URL, when it is a page."""
-    log = spark.read.parquet(log_path)
-    newest = log.groupBy("url").agg(
-        F.max_by(F.struct("fetch_id", "fetched_at", "is_page", "title", "link_num"), F.struct("fetched_at", "fetch_id")).alias("r")
+_LOGGED = ["fetch_id", "fetched_at", "is_page", "title", "link_num"]
+
+
+def _newest(log: DataFrame) -> DataFrame:
+    return log.groupBy("url").agg(
+        F.max_by(F.struct(*_LOGGED), F.struct("fetched_at", "fetch_id")).alias("r")
     ).select("url", "r.*")
-    return newest.where("is_page").select("url", "fetch_id", "fetched_at", "title", "link_num")
+
+
+def page_view(spark: SparkSession, log_path: str, base_path: str | None = None) -> DataFrame:
+    """The page table: the newest logged row per URL, when it is a page.
+
+    ``base_path`` is an optional compacted log (see :func:`compact_log`)
+    read together with the live log.
+    """
+    log = spark.read.parquet(log_path).select("url", *_LOGGED)
+    if base_path:
+        log = log.unionByName(spark.read.parquet(base_path).select("url", *_LOGGED))
+    return _newest(log).where("is_page").select("url", "fetch_id", "fetched_at", "title", "link_num")
+
+
+def compact_log(spark: SparkSession, log_path: str, out_path: str, base_path: str | None = None) -> None:
+    """Write one newest row per URL (pages and non-pages) of the log to a new path.
+
+    The result can serve as ``base_path`` of :func:`page_view`; non-pages are
+    kept so an older page cannot come back.
+    """
+    log = spark.read.parquet(log_path).select("url", *_LOGGED)
+    if base_path:
+        log = log.unionByName(spark.read.parquet(base_path).select("url", *_LOGGED))
+    _newest(log).write.parquet(out_path)

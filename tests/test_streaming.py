@@ -72,6 +72,9 @@ def test_page_stream_keeps_latest_page(spark):
     stream = spark.readStream.schema(RESPONSES).option("maxFilesPerTrigger", 1).parquet(src)
     pages.start_page_stream(stream, log, ckpt).awaitTermination()
     assert {r.url: (r.fetch_id, r.title, r.link_num) for r in pages.page_view(spark, log).collect()} == expected
+    base = scratch_path(spark, "base")
+    pages.compact_log(spark, log, base)
+    assert {r.url: (r.fetch_id, r.title, r.link_num) for r in pages.page_view(spark, log, base).collect()} == expected
 
 
 def test_crawl_job_stream_appends_new_pages_once(spark):
