@@ -179,10 +179,14 @@ def crawl(jobs: DataFrame, site: Site) -> Crawl:
     )
     layers = [first]
     frontier = first
-    for layer in range(1, _max_depth(jobs)):
-        frontier = _expand(frontier, site, layer).checkpoint()
-        if layer % CHECKPOINT_EVERY == 0 and frontier.isEmpty():
-            break
+    depth = _max_depth(jobs)
+    for layer in range(1, depth):
+        frontier = _expand(frontier, site, layer)
+        if layer + 1 < depth:
+            # The last layer is never expanded, so only earlier ones are materialized.
+            frontier = frontier.checkpoint()
+            if layer % CHECKPOINT_EVERY == 0 and frontier.isEmpty():
+                break
         layers.append(frontier)
     requests = reduce(DataFrame.unionByName, layers).select(
         "job_id", F.col("layer").cast("int").alias("layer"), "url", F.col("requests").cast("bigint").alias("requests")
@@ -205,7 +209,8 @@ def crawl_no_revisit(jobs: DataFrame, site: Site) -> DataFrame:
     )
     layers = [first]
     frontier = first
-    for layer in range(1, _max_depth(jobs)):
+    depth = _max_depth(jobs)
+    for layer in range(1, depth):
         seen = reduce(DataFrame.unionByName, [f.select("job_id", "url") for f in layers])
         frontier = (
             frontier.where(F.col("depth") > layer)
@@ -215,9 +220,10 @@ def crawl_no_revisit(jobs: DataFrame, site: Site) -> DataFrame:
             .join(seen, ["job_id", "url"], "left_anti")
             .withColumn("layer", F.lit(layer + 1))
         )
-        frontier = frontier.checkpoint()
-        if layer % CHECKPOINT_EVERY == 0 and frontier.isEmpty():
-            break
+        if layer + 1 < depth:
+            frontier = frontier.checkpoint()
+            if layer % CHECKPOINT_EVERY == 0 and frontier.isEmpty():
+                break
         layers.append(frontier)
     requests = reduce(DataFrame.unionByName, layers)
     state = site.pages.select("url", "visited")
