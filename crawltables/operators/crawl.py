@@ -7,8 +7,8 @@ never that bag: each layer is one row per ``(job_id, url)`` with a
 multiplicities and sums them again.  Each page is fetched and parsed once,
 whatever the number of visits.
 
-Each layer's frontier is reliably checkpointed, which cuts the lineage and
-keeps the plan the same size at every depth.
+Every layer that is expanded further is reliably checkpointed, which cuts
+the lineage and keeps the plan the same size at every depth.
 """
 
 from __future__ import annotations
@@ -30,8 +30,9 @@ __all__ = [
     "CHECKPOINT_EVERY",
 ]
 
-# Every layer is checkpointed, so no layer is computed twice and the lineage
-# stays one layer deep; every few layers an empty frontier ends the crawl early.
+# Layers that are expanded further are checkpointed, so no layer is computed
+# twice and the lineage stays one layer deep; every few layers an empty
+# frontier ends the crawl early.
 CHECKPOINT_EVERY = 4
 
 
