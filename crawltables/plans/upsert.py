@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import sanitize
 from ..operators.tables import assign_ids
 
-__all__ = ["current_pages", "upsert_pages"]
+__all__ = ["current_pages", "upsert_pages", "stale_pages"]
 
 
 def current_pages(site_pages: DataFrame) -> DataFrame:
@@ -52,3 +52,35 @@ def upsert_pages(stored: DataFrame, current: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("page_content"), "page_link_num",
     )
     return merged.unionByName(added)
+
+
+def stale_pages(stored: DataFrame, site_pages: DataFrame) -> DataFrame:
+    """Stored pages whose current fetch disagrees with the stored copy.
+
+    ``state`` is ``'changed'`` when the URL's current fetch is a page whose
+    sanitized title or text or whose link count differs from the stored row,
+    and ``'gone'`` when the current fetch is no longer a page (an error, an
+    unreadable body or no title).  URLs never fetched are not reported.
+    """
+    cur = site_pages.select(
+        F.col("url").alias("page_url"),
+        "visited",
+        sanitize("title").alias("_title"),
+        sanitize("text").alias("_doc"),
+        F.col("link_num").alias("_links"),
+    )
+    joined = stored.where(F.col("page_url").isNotNull()).join(cur, "page_url")
+    title_changed = ~F.col("page_title").eqNullSafe(F.col("_title"))
+    text_changed = ~F.col("page_html_doc").eqNullSafe(F.col("_doc"))
+    links_changed = ~F.col("page_link_num").eqNullSafe(F.col("_links"))
+    return joined.select(
+        "page_id",
+        "page_url",
+        F.when(~F.col("visited"), "gone")
+        .when(title_changed | text_changed | links_changed, "changed")
+        .alias("state"),
+        F.when(F.col("visited"), title_changed).alias("title_changed"),
+        F.when(F.col("visited"), text_changed).alias("text_changed"),
+        F.col("page_link_num").alias("stored_link_num"),
+        F.col("_links").alias("current_link_num"),
+    ).where(F.col("state").isNotNull())

@@ -23,6 +23,7 @@ from .plans.checks import validate_crawl_jobs as validate
 from .plans.ingest import ingest_responses as ingest
 from .plans.saving import candidate_rows
 from .plans.upsert import current_pages
+from .plans.upsert import stale_pages as stale
 from .plans.upsert import upsert_pages as merge
 from .session import scratch_path
 from .sources import proxies as px
@@ -438,3 +439,9 @@ def stream_crawl_jobs(spark: SparkSession, root: str) -> DataFrame:
 def crawl_depth_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Per job and layer: distinct URLs first requested there and how many became pages."""
     return stats.depth_histogram(_crawl(spark, root).rows())
+
+
+def stale_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Stored pages whose current fetch changed (title, text or links) or is no longer a page."""
+    site = crawl_ops.stored_site(_responses(spark, root))
+    return stale(read_table(spark, root, "stored_pages"), site.pages)

@@ -8,7 +8,7 @@ from crawltables.operators import crawl as crawl_ops
 from crawltables.operators import tables as tb
 from crawltables.operators.batches import assign_batches
 from crawltables.plans import saving
-from crawltables.plans.upsert import current_pages, upsert_pages
+from crawltables.plans.upsert import current_pages, stale_pages, upsert_pages
 from crawltables.session import scratch_path
 from crawltables.sources import proxies
 from crawltables.sources.tables import LINK_TABLE, PAGE_TABLE
@@ -120,3 +120,17 @@ def test_proxies(spark):
     assert routed[(1, 1)] == routed[(1, 2)] and routed[(1, 1)][0] is not None
     assert routed[(2, 1)] == (None, None)
     assert routed[(2, 2)] in {("192.0.2.1", 80), ("192.0.002.7", 8080)}
+
+
+def test_stale_pages(spark, crawled):
+    stored = spark.createDataFrame(
+        [
+            (1, "old", fx.A, "old", None, 4),           # title and text changed
+            (2, "B", fx.B, "Bx", None, 2),              # text changed only
+            (3, "t", fx.E, "x", None, 0),               # now untitled: gone
+            (4, "z", "http://z.test/", "z", None, 0),    # never fetched: not reported
+        ],
+        PAGE_TABLE,
+    )
+    got = {r.page_url: (r.state, r.title_changed, r.text_changed) for r in stale_pages(stored, crawled.site.pages).collect()}
+    assert got == {fx.A: ("changed", True, True), fx.B: ("changed", False, True), fx.E: ("gone", None, None)}
