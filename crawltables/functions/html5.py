@@ -104,6 +104,10 @@ _IMPLIED_END = frozenset("dd dt li optgroup option p rb rp rt rtc".split())
 _VOID = frozenset("area br embed img keygen wbr input param source track hr image".split())
 _HEAD_ONLY = frozenset("base basefont bgsound link meta".split())
 _TABLE_PARTS = frozenset("caption col colgroup frame tbody td tfoot th thead tr".split())
+# Where text and elements cannot go: they are moved ("foster-parented") before the table.
+_TABLE_CONTEXT = frozenset("table tbody thead tfoot tr".split())
+_SECTIONS = frozenset("tbody thead tfoot".split())
+_CELLS = frozenset("td th".split())
 
 # Start tags that leave SVG or MathML content and go back to HTML.
 _BREAKOUT = frozenset(
@@ -178,12 +182,23 @@ def _script_end(s: str, pos: int) -> int:
 
 
 class _Element:
-    __slots__ = ("name", "attrs", "foreign")
+    __slots__ = ("name", "attrs", "foreign", "cursor", "mark")
 
-    def __init__(self, name, attrs, foreign=False):
+    def __init__(self, name, attrs, foreign=False, cursor=None):
         self.name = name
         self.attrs = attrs
         self.foreign = foreign
+        self.cursor = cursor     # where this element's content goes; None: the end
+        self.mark = None         # for a table: the place just before it
+
+
+class _Cursor:
+    """A position in the output lists, for content placed before a table."""
+
+    __slots__ = ("text", "content", "hrefs")
+
+    def __init__(self, text, content, hrefs):
+        self.text, self.content, self.hrefs = text, content, hrefs
 
 
 _MARKER = _Element("#marker", None)
@@ -203,14 +218,39 @@ class _Document:
         self.hrefs = []
         self.template = 0
         self.skip_lf = False
+        self.cursors = []        # live cursors, shifted when content is inserted before them
+        self.foster = False      # the element being created goes before the current table
 
     # -- output ------------------------------------------------------------
+    def _cursor(self):
+        """Where content goes now: before the table when fostering, else the current node's place."""
+        if self.foster:
+            for el in reversed(self.stack):
+                if el.name == "table" and not el.foreign:
+                    return el.mark
+        return self.stack[-1].cursor if self.stack else None
+
+    def _insert(self, kind: str, value, cursor):
+        out = getattr(self, kind)
+        pos = getattr(cursor, kind)
+        out.insert(pos, value)
+        for c in self.cursors:
+            if c is not cursor and getattr(c, kind) >= pos:
+                setattr(c, kind, getattr(c, kind) + 1)
+        setattr(cursor, kind, pos + 1)
+
     def _emit(self, data: str, in_script_or_style: bool = False):
         if self.template or not data:
             return
-        self.text.append(data)
+        cursor = self._cursor()
+        if cursor is None:
+            self.text.append(data)
+            if not in_script_or_style:
+                self.content.append(data)
+            return
+        self._insert("text", data, cursor)
         if not in_script_or_style:
-            self.content.append(data)
+            self._insert("content", data, cursor)
 
     def _flush_pending(self):
         if self.pending:
@@ -219,9 +259,13 @@ class _Document:
             self.pending = []
 
     def _new_element(self, name, attrs):
-        el = _Element(name, attrs)
+        cursor = self._cursor()
+        el = _Element(name, attrs, cursor=cursor)
         if name == "a" and not self.template:
-            self.hrefs.append(attrs.get("href"))
+            if cursor is None:
+                self.hrefs.append(attrs.get("href"))
+            else:
+                self._insert("hrefs", attrs.get("href"), cursor)
         return el
 
     # -- mode changes ------------------------------------------------------
@@ -260,6 +304,12 @@ class _Document:
             data = data.replace("\x00", "�" if self.in_foreign() else "")
             if not data:
                 return
+        if self.stack and self.stack[-1].name in _TABLE_CONTEXT and data.strip(_WS):
+            self.foster = True
+            self._reconstruct()
+            self._emit(data)
+            self.foster = False
+            return
         if not self.in_foreign():
             self._reconstruct()
         self._emit(data)
@@ -326,7 +376,76 @@ class _Document:
                 continue
             return self._body_start(name, attrs, self_closing)
 
+    def _in_table_scope(self, names):
+        for el in reversed(self.stack):
+            if el.name in names:
+                return True
+            if el.name in ("table", "template", "html"):
+                return False
+        return False
+
+    def _close_cell(self):
+        while self.stack:
+            if self.stack.pop().name in _CELLS:
+                break
+        while self.formatting:
+            if self.formatting.pop() is _MARKER:
+                break
+
+    def _clear_to(self, names):
+        while self.stack and self.stack[-1].name not in names:
+            self.stack.pop()
+
+    def _table_start(self, name, attrs):
+        """Table structure tags; returns True when the tag was handled here."""
+        if name in _CELLS or name in ("tr", "caption", "col", "colgroup") or name in _SECTIONS:
+            if not self._in_table_scope(("table",)):
+                return name in _TABLE_PARTS          # stray table parts outside a table are ignored
+            if self._in_table_scope(_CELLS):
+                self._close_cell()
+            if name == "caption":
+                self._clear_to(("table",))
+                self._push(name, attrs)
+                self.formatting.append(_MARKER)
+            elif name in ("col", "colgroup"):
+                self._clear_to(("table",))
+            elif name in _SECTIONS:
+                self._clear_to(("table",))
+                self._push(name, attrs)
+            elif name == "tr":
+                self._clear_to(_SECTIONS | {"table"})
+                if self.stack[-1].name == "table":
+                    self._push("tbody", {})
+                self._push(name, attrs)
+            else:
+                self._clear_to(_SECTIONS | {"table", "tr"})
+                if self.stack[-1].name == "table":
+                    self._push("tbody", {})
+                if self.stack[-1].name in _SECTIONS:
+                    self._push("tr", {})
+                self._push(name, attrs)
+                self.formatting.append(_MARKER)
+            return True
+        if name == "table" and self._in_table_scope(("table",)) and self.stack[-1].name in _TABLE_CONTEXT:
+            self._pop_until(("table",))
+            return False
+        return False
+
     def _body_start(self, name, attrs, self_closing=False):
+        if self._table_start(name, attrs):
+            return None
+        if (
+            self.stack and self.stack[-1].name in _TABLE_CONTEXT
+            and name not in ("style", "script", "template", "table")
+        ):
+            self.foster = True
+            try:
+                return self._body_start_inner(name, attrs, self_closing)
+            finally:
+                self.foster = False
+        return self._body_start_inner(name, attrs, self_closing)
+
+    def _body_start_inner(self, name, attrs, self_closing=False):
         if name in ("html", "body", "head") or name in _TABLE_PARTS:
             return None
         if name in _HEAD_ONLY:
@@ -394,7 +513,13 @@ class _Document:
             self.formatting.append(_MARKER)
         elif name == "table":
             self._close_p_in_button_scope()
-            self._push(name, attrs)
+            cursor = self._cursor()
+            el = self._push(name, attrs)
+            el.mark = (
+                _Cursor(len(self.text), len(self.content), len(self.hrefs)) if cursor is None
+                else _Cursor(cursor.text, cursor.content, cursor.hrefs)
+            )
+            self.cursors.append(el.mark)
         elif name in _VOID:
             if name == "hr":
                 self._close_p_in_button_scope()
@@ -458,7 +583,33 @@ class _Document:
                     return
         self._body_end(name)
 
+    def _table_end(self, name) -> bool:
+        """Table structure end tags; returns True when the tag was handled here."""
+        if name in _CELLS:
+            if self._in_table_scope((name,)):
+                self._generate_implied_end()
+                self._close_cell()
+            return True
+        if name == "caption":
+            if self._in_table_scope(("caption",)):
+                self._pop_until(("caption",))
+                while self.formatting and self.formatting.pop() is not _MARKER:
+                    pass
+            return True
+        if name in ("tr",) or name in _SECTIONS or name == "table":
+            if not self._in_table_scope((name,)):
+                return name != "table" or not any(el.name == "table" for el in self.stack)
+            while self._in_table_scope(_CELLS):
+                self._close_cell()
+            self._pop_until((name,))
+            return True
+        if name in ("col", "colgroup") and self._in_table_scope(("table",)):
+            return True
+        return False
+
     def _body_end(self, name):
+        if self._in_table_scope(("table",)) and self._table_end(name):
+            return
         if self.stack and self.stack[-1].foreign:
             if name in ("br", "p") and self.in_foreign():
                 self._pop_foreign()

@@ -49,6 +49,15 @@ CASES = [
     ("<svg><![CDATA[a<b]]></svg><![CDATA[c]]>d", None, "a<bd", []),
     # an HTML block element breaks out of SVG
     ("<svg><p>x</p></svg>y", None, "xy", []),
+    # cells close each other; rows and sections are implied
+    ("<table><td>a<td>b<tr><td>c</table>d", None, "abcd", []),
+    # text and anchors directly inside a table are moved before it
+    ("<table>X<tr><td>a</td></tr></table>", None, "Xa", []),
+    ("<table><tr><td><a href=1>1</a></td></tr><a href=2>2</a></table>3", None, "213", ["2", "1"]),
+    # white space between table tags stays where it is
+    ("<table>\n<tr>\n<td>a</td>\n</tr>\n</table>", None, "\n\na\n\n", []),
+    # a table inside a cell
+    ("<table><tr><td>a<table><tr><td>b</td></tr></table>c</td></tr></table>", None, "abc", []),
 ]
 
 
