@@ -3,7 +3,8 @@
 Spark has no HTML parser, and the extraction jobs need the answers a browser
 would give on broken markup: raw-text ``<script>`` and ``<style>``, RCDATA
 ``<title>``, comments that hide anchors, tags cut off at the end of a body,
-implied ``<head>``/``<body>`` and re-opened formatting elements.  This module
+implied ``<head>``/``<body>``, re-opened formatting elements, SVG content and
+text misplaced inside tables (moved before the table).  This module
 tokenizes one document with the standard's tokenizer states and runs the
 parts of tree construction that change *which* text nodes and ``<a>``
 elements end up in the document and in what order.  It builds no tree.
