@@ -722,12 +722,12 @@ class _Document:
         if not fmt:
             return
         last = fmt[-1]
-        if last is _MARKER or any(last is el for el in self.stack):
+        if last is _MARKER or any(last is el for el in reversed(self.stack)):
             return
         i = len(fmt) - 1
         while i > 0:
             prev = fmt[i - 1]
-            if prev is _MARKER or any(prev is el for el in self.stack):
+            if prev is _MARKER or any(prev is el for el in reversed(self.stack)):
                 break
             i -= 1
         for j in range(i, len(fmt)):
