@@ -14,6 +14,7 @@ A *transport* is any picklable callable
 
 from __future__ import annotations
 
+import sys
 import time
 import urllib.error
 import urllib.request
@@ -22,6 +23,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,9 @@ from ..session import shuffle_partitions
 
 __all__ = ["urllib_transport", "FetchSettings", "fetch_live", "live_crawl"]
 
+# Ship the fetch code with the task, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def urllib_transport(url, headers, timeout, proxy, max_bytes=10 * 1024 * 1024):
     """One GET with the standard library; HTTP errors keep their status, others give an error."""
