@@ -4,6 +4,7 @@ import duckdb
 
 from crawltables import queries
 from crawltables.functions.charset import decode_body
+from crawltables.functions.html5 import extract
 
 
 def _fetches(root):
@@ -27,3 +28,29 @@ def test_ingest_responses(spark, odd):
             expected[f] = (u, s) + decode_body(b, ct)
     got = {r.fetch_id: (r.url, r.status, r.charset, r.html) for r in queries.ingest_responses(spark, odd).collect()}
     assert got == expected
+
+
+def _parsed(root):
+    out = {}
+    for f, u, s, ct, b in _fetches(root):
+        if s is not None and 200 <= s <= 299 and b is not None:
+            title, text, content, hrefs = extract(decode_body(b, ct)[1])
+            out[f] = (u, title, text, content, hrefs)
+    return out
+
+
+def test_extraction_jobs(spark, odd):
+    parsed = _parsed(odd)
+    got = {r.fetch_id: (r.url, r.title, r.text, r.hrefs) for r in queries.extract_pages(spark, odd).collect()}
+    assert got == {f: (u, t, x, h) for f, (u, t, x, c, h) in parsed.items()}
+    titled = {f: v for f, v in parsed.items() if v[1] is not None}
+    links = {f: [h for h in v[4] if h is not None and h.startswith("http")] for f, v in titled.items()}
+    assert {r.fetch_id: r.links for r in queries.filter_http_links(spark, odd).collect()} == links
+    assert {r.fetch_id: r.link_num for r in queries.count_links(spark, odd).collect()} == {f: len(v) for f, v in links.items()}
+    assert {r.fetch_id: r.anchor_num for r in queries.count_anchors(spark, odd).collect()} == {f: len(v[4]) for f, v in titled.items()}
+    assert {r.fetch_id: r.page_content for r in queries.page_content(spark, odd).collect()} == {f: v[3] for f, v in titled.items()}
+    rows = {(r.fetch_id, r.position): r.href for r in queries.extract_hrefs(spark, odd).collect()}
+    assert rows == {(f, i + 1): h for f, v in parsed.items() for i, h in enumerate(v[4])}
+    sanitized = {r.fetch_id: (r.title, r.text) for r in queries.sanitize_pages(spark, odd).collect()}
+    table = str.maketrans({'"': ".", "'": ".", " ": None})
+    assert sanitized == {f: (v[1].translate(table), v[2].translate(table)) for f, v in titled.items()}
