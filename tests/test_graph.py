@@ -7,6 +7,7 @@ import pytest
 
 from crawltables import queries
 from crawltables.operators import graph
+from crawltables.operators.components import components
 from crawltables.sources.tables import read_table
 
 WS = " \t\n\x0b\f\r\x85\xa0                　"
@@ -131,3 +132,12 @@ def test_collation_key_ignores_case_swaps(spark):
     df = spark.createDataFrame([("http://Straße.test/ÄB  ",), ("HTTP://STRASSE.TEST/äb",)], "u string")
     keys = {r.k for r in df.select(graph.collation_key("u").alias("k")).collect()}
     assert len(keys) == 1
+
+
+def test_components_of_a_long_chain(spark):
+    """Each node of the chain links to the next only, so plain label passing would take 2,000 rounds."""
+    chain = spark.range(2000).selectExpr("concat('n', lpad(id, 5, '0')) a", "concat('n', lpad(id + 1, 5, '0')) b")
+    odd = spark.createDataFrame([("x", "y"), ("y", "x"), ("z", "z"), (None, "x"), ("x", None)], "a string, b string")
+    got = {row.node: row.component for row in components(chain.union(odd)).collect()}
+    assert len(got) == 2003 and {got[f"n{i:05}"] for i in range(2001)} == {"n00000"}
+    assert (got["x"], got["y"]) == ("x", "x")
