@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-__all__ = ["BLOCK_BYTES", "in_blocks", "block_counts", "counts_of", "pack", "unpack", "range_edges"]
+__all__ = ["BLOCK_BYTES", "in_blocks", "block_counts", "counts_of", "coarse", "pack", "unpack", "range_edges"]
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 #: For one kind of keys: their hashes, one for each occurrence, and which occurrences count.
 Keys = tuple[np.ndarray, np.ndarray]
@@ -47,6 +47,26 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def coarse(keys: np.ndarray, n_blocks: int) -> np.ndarray:
+    """Keys with only as many bits as tell nearly all of them apart, to find out which may repeat.
+
+    A block has far fewer than 2**24 keys, so fewer than 1 in 250 meet a different key by chance.
+    """
+    return keys & ~np.uint64((1 << (32 - (n_blocks - 1).bit_length())) - 1)
+
+
+def _squeeze(counts: np.ndarray) -> bytes:
+    """Counts, mostly small, in few bytes."""
+    planes = np.ascontiguousarray(counts.view(np.uint8).reshape(-1, 8).T)
+    return len(counts).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unsqueeze(packed: bytes) -> np.ndarray:
+    n = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], 8 * n, codec="zstd", asbytes=True), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
+
+
 def block_counts(blocks: DataFrame, keys_of: Callable[[pa.Table], list[Keys]], n_ranges: int) -> DataFrame:
     """Answers for ``counts_of``: how often each block's keys count in all blocks together.
 
@@ -75,7 +95,7 @@ def block_counts(blocks: DataFrame, keys_of: Callable[[pa.Table], list[Keys]], n
         distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
         times = np.concatenate([np.frombuffer(c.as_py(), np.int32) for c in questions["counts"]])
         total = np.bincount(which, weights=times, minlength=len(distinct)).astype(np.int64)
-        answers = [a.tobytes() for a in np.split(total[which], np.cumsum([len(k) for k in keys])[:-1])]
+        answers = [_squeeze(a) for a in np.split(total[which], np.cumsum([len(k) for k in keys])[:-1])]
         n_keys, n_times = np.zeros((2, len(answers)), np.int64)
         n_keys[0], n_times[0] = (total > 0).sum(), total.sum()
         return pa.table({
@@ -92,5 +112,5 @@ def block_counts(blocks: DataFrame, keys_of: Callable[[pa.Table], list[Keys]], n
 def counts_of(keys: np.ndarray, answers: pa.Table, kind: int = 0) -> np.ndarray:
     """The count of every one of a block's keys, from the answers to that block."""
     own = answers.filter(pc.equal(answers["kind"], kind)).sort_by("part")["counts"]
-    counts = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(c.as_py(), np.int64) for c in own)])
+    counts = np.concatenate([np.zeros(0, np.int64), *(_unsqueeze(c.as_py()) for c in own)])
     return counts[np.unique(keys, return_inverse=True)[1]]

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import table_path
-from .counting import block_counts, counts_of, pack, range_edges, unpack
+from .counting import block_counts, coarse, counts_of, pack, range_edges, unpack
 from .store import share, stored
 from .words import mix, slices
 
@@ -88,15 +88,16 @@ def _strings(block: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, _St
             yield first, data, offsets, _Strings(data, offsets)
 
 
-def _markers(block: pa.Table) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.uint64), *(s.markers()[0] for *_, s in _strings(block))])
+def _markers(block: pa.Table, n_blocks: int) -> np.ndarray:
+    return coarse(np.concatenate([np.zeros(0, np.uint64), *(s.markers()[0] for *_, s in _strings(block))]), n_blocks)
 
 
-def _suspects(block: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _suspects(block: pa.Table, answers: pa.Table, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
     """Places in the block, and hashes, of the strings whose marker occurs more than once."""
     found = list(_strings(block))
     markers = [s.markers() for *_, s in found]
-    repeated = counts_of(np.concatenate([np.zeros(0, np.uint64), *(m[0] for m in markers)]), answers) > 1
+    names = np.concatenate([np.zeros(0, np.uint64), *(m[0] for m in markers)])
+    repeated = counts_of(coarse(names, n_blocks), answers) > 1
     places, hashes, marker_at, byte_at = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0, 0
     for (_, data, _, strings), (names, which, starts) in zip(found, markers):
         chosen = starts[repeated[marker_at : marker_at + len(names)][which]]
@@ -128,7 +129,7 @@ def _earlier(blocks: DataFrame, counts: DataFrame, n_ranges: int) -> DataFrame:
     """For each block, in the order of its suspect strings' hashes, a bit: an earlier block has the string."""
 
     def ask(block: pa.Table, answers: pa.Table) -> pa.Table:
-        hashes = np.unique(_suspects(_in_order(block), answers)[1])
+        hashes = np.unique(_suspects(_in_order(block), answers, n_ranges)[1])
         parts = np.split(hashes, range_edges(hashes, n_ranges))
         rows = [(i, pack(keys)) for i, keys in enumerate(parts) if len(keys)]
         return pa.table({
@@ -158,7 +159,7 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", blo
     """
     blocks, n = _blocks(docs, doc_id, text, block_bytes)
     counts = stored(
-        block_counts(blocks, lambda b: [(m := _markers(_in_order(b)), np.ones(len(m), bool))], n), "marker_counts"
+        block_counts(blocks, lambda b: [(m := _markers(_in_order(b), n), np.ones(len(m), bool))], n), "marker_counts"
     )
     earlier = stored(_earlier(blocks, counts, n), "earlier_strings")
     answers = counts.select("block", "kind", "part", "counts", F.lit(None).cast("bigint").alias("n_keys"), F.lit(None).cast("binary").alias("earlier"))
@@ -166,7 +167,7 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", blo
 
     def cut(block: pa.Table, answers: pa.Table) -> pa.Table:
         block = _in_order(block)
-        places, hashes = _suspects(block, answers)
+        places, hashes = _suspects(block, answers, n)
         own = answers.filter(pc.equal(answers["kind"], -1)).sort_by("part")
         bits = [np.unpackbits(np.frombuffer(e.as_py(), np.uint8), count=k.as_py()) for k, e in zip(own["n_keys"], own["earlier"])]
         _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
