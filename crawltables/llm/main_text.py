@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..functions.columns import url_host
 from ..session import table_path
@@ -169,7 +170,7 @@ def _templates(pages: DataFrame) -> DataFrame:
     )
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _slot_text(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for pages, slots, constants in batches:
         texts = []
