@@ -43,13 +43,19 @@ def _numeric(value: int) -> str:
     return _C1_REPLACEMENTS.get(value) or chr(value)
 
 
+def _digits(text: str, base: int) -> int:
+    """The value of a numeric reference; too long a one is out of range, whatever it says."""
+    text = text.lstrip("0")
+    return int(text or "0", base) if len(text) <= 8 else 0x110000
+
+
 def _make_replacer(in_attribute: bool):
     def replace(m: re.Match) -> str:
         dec, hexa, name, semi = m.group(1), m.group(2), m.group(3), m.group(4)
         if dec is not None:
-            return _numeric(int(dec))
+            return _numeric(_digits(dec, 10))
         if hexa is not None:
-            return _numeric(int(hexa, 16))
+            return _numeric(_digits(hexa, 16))
         if semi and name + ";" in _NAMED_REFS:
             return _NAMED_REFS[name + ";"]
         # Longest legacy name (one without a semicolon) that prefixes the run.

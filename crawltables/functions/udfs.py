@@ -60,6 +60,10 @@ def decode_html(body: pd.Series, content_type: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"charset": charsets, "html": htmls})
 
 
+# Keeps Spark from moving filters on the result below the parse, which would then run twice.
+parse_body = parse_body.asNondeterministic()
+
+
 @F.pandas_udf(T.StringType())
 def casefold(values: pd.Series) -> pd.Series:
     """Unicode default (full) case folding, e.g. 'ß' and 'SS' both become 'ss'."""

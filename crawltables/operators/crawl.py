@@ -26,7 +26,7 @@ from ..sources.snapshot import latest_responses
 from .frontier import layer_one_requests
 
 __all__ = [
-    "Site", "parse_snapshot", "index_links", "stored_site", "Crawl", "crawl", "crawl_no_revisit",
+    "Site", "parse_snapshot", "index_links", "stored_site", "Crawl", "crawl", "first_visits", "crawl_no_revisit",
     "CHECKPOINT_EVERY",
 ]
 
@@ -195,11 +195,13 @@ def crawl(jobs: DataFrame, site: Site) -> Crawl:
     return Crawl(requests, site)
 
 
-def crawl_no_revisit(jobs: DataFrame, site: Site) -> DataFrame:
+def first_visits(jobs: DataFrame, site: Site) -> Crawl:
     """Crawl requesting every URL at most once per job.
 
     Layer k+1 is the distinct stripped http links of layer k's visits minus
-    every URL the job already requested.  Returns ``job_id, layer, url, visited``.
+    every URL the job already requested.  It reaches the URLs and links of the
+    crawl with revisits, in the same first layers, without counting paths,
+    whose number can pass any integer in a deep crawl.
     """
     first = (
         layer_one_requests(jobs)
@@ -226,8 +228,12 @@ def crawl_no_revisit(jobs: DataFrame, site: Site) -> DataFrame:
             if layer % CHECKPOINT_EVERY == 0 and frontier.isEmpty():
                 break
         layers.append(frontier)
-    requests = reduce(DataFrame.unionByName, layers)
-    state = site.pages.select("url", "visited")
-    return requests.join(state, "url", "left").select(
-        "job_id", F.col("layer").cast("int").alias("layer"), "url", F.coalesce("visited", F.lit(False)).alias("visited")
+    requests = reduce(DataFrame.unionByName, layers).select(
+        "job_id", F.col("layer").cast("int").alias("layer"), "url", F.lit(1).cast("bigint").alias("requests")
     )
+    return Crawl(requests, site)
+
+
+def crawl_no_revisit(jobs: DataFrame, site: Site) -> DataFrame:
+    """The requests of ``first_visits``: ``job_id, layer, url, visited``."""
+    return first_visits(jobs, site).rows().select("job_id", "layer", "url", "visited")

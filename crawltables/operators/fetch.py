@@ -38,9 +38,9 @@ def successful_responses(snapshot: DataFrame) -> DataFrame:
 
 
 def readable_bodies(snapshot: DataFrame) -> DataFrame:
-    """Successful URLs whose body was read; an empty body passes."""
-    return snapshot.where(is_success("status") & F.col("body").isNotNull()).select(
-        "url", "fetch_id", F.octet_length("body").cast("bigint").alias("body_bytes")
+    """Successful URLs whose body was read (``body_bytes`` is not null); an empty body passes."""
+    return snapshot.where(is_success("status") & F.col("body_bytes").isNotNull()).select(
+        "url", "fetch_id", F.col("body_bytes").cast("bigint").alias("body_bytes")
     )
 
 

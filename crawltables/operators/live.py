@@ -41,8 +41,11 @@ __all__ = ["urllib_transport", "FetchSettings", "fetch_live", "live_crawl"]
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def urllib_transport(url, headers, timeout, proxy, max_bytes=10 * 1024 * 1024):
-    """One GET with the standard library; HTTP errors keep their status, others give an error."""
+def urllib_transport(url, headers, timeout, proxy, max_bytes=None):
+    """One GET with the standard library; HTTP errors keep their status, others give an error.
+
+    Bodies are read whole unless ``max_bytes`` sets a limit; a longer body is then an error.
+    """
     handlers = [urllib.request.ProxyHandler({"http": f"http://{proxy}"})] if proxy else []
     opener = urllib.request.build_opener(*handlers)
     request = urllib.request.Request(url, headers=dict(headers or {}))
@@ -57,10 +60,10 @@ def urllib_transport(url, headers, timeout, proxy, max_bytes=10 * 1024 * 1024):
     status = response.status
     content_type = response.headers.get("Content-Type")
     try:
-        body = response.read(max_bytes + 1)
+        body = response.read() if max_bytes is None else response.read(max_bytes + 1)
     except Exception as e:
         return status, f"read error: {type(e).__name__}", content_type, None
-    if len(body) > max_bytes:
+    if max_bytes is not None and len(body) > max_bytes:
         return status, "body over size limit", content_type, None
     return status, None, content_type, body
 

@@ -25,11 +25,11 @@ def _counts(rows: DataFrame, keys: list) -> DataFrame:
     req = F.col("requests")
     ok = is_success("status")
     return rows.groupBy(*keys).agg(
-        F.sum(req).cast("bigint").alias("requests"),
-        F.sum(F.when(ok, req).otherwise(0)).cast("bigint").alias("responses"),
-        F.sum(F.when(ok & F.col("readable"), req).otherwise(0)).cast("bigint").alias("readable"),
-        F.sum(F.when(F.col("visited"), req).otherwise(0)).cast("bigint").alias("pages"),
-        F.sum(F.when(F.col("visited"), req * F.col("link_num")).otherwise(0)).cast("bigint").alias("edges"),
+        F.coalesce(F.sum(req), F.lit(0)).cast("bigint").alias("requests"),
+        F.coalesce(F.sum(F.when(ok, req).otherwise(0)), F.lit(0)).cast("bigint").alias("responses"),
+        F.coalesce(F.sum(F.when(ok & F.col("readable"), req).otherwise(0)), F.lit(0)).cast("bigint").alias("readable"),
+        F.coalesce(F.sum(F.when(F.col("visited"), req).otherwise(0)), F.lit(0)).cast("bigint").alias("pages"),
+        F.coalesce(F.sum(F.when(F.col("visited"), req * F.col("link_num")).otherwise(0)), F.lit(0)).cast("bigint").alias("edges"),
     )
 
 

@@ -57,6 +57,11 @@ def seed_urls(spark: SparkSession, root: str) -> DataFrame:
     return fr.seed_urls(_jobs(spark, root))
 
 
+def _first_visits(spark, root) -> crawl_ops.Crawl:
+    site = crawl_ops.stored_site(_responses(spark, root))
+    return crawl_ops.first_visits(_jobs(spark, root), site)
+
+
 def filter_frontier(spark: SparkSession, root: str) -> DataFrame:
     """Seed pieces that begin with exactly ``http`` before any trimming."""
     return fr.filter_frontier(_jobs(spark, root))
@@ -77,7 +82,8 @@ def build_requests(spark: SparkSession, root: str, user_agent: str = DEFAULT_USE
 def fetch_responses(spark: SparkSession, root: str) -> DataFrame:
     """Layer-1 requests answered from the latest stored fetch of each exact URL."""
     requests = fr.layer_one_requests(_jobs(spark, root)).select("job_id", "position", "url")
-    snap = _latest(_responses(spark, root), columns=["fetch_id", "status", "error", "body", "fetched_at"])
+    asked = _responses(spark, root).join(requests.select("url"), "url", "left_semi")
+    snap = _latest(asked, columns=["fetch_id", "status", "error", "body", "fetched_at"])
     return fetch_ops.answer_requests(requests, snap).select(
         "job_id", "position", "url", "fetch_id", "status", "error", "body"
     )
@@ -91,8 +97,9 @@ def successful_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def readable_bodies(spark: SparkSession, root: str) -> DataFrame:
     """Successful URLs whose body was read, with its size in bytes."""
-    snap = _latest(_responses(spark, root), columns=["fetch_id", "status", "body", "fetched_at"])
-    return fetch_ops.readable_bodies(snap)
+    # Bodies become their length before anything is shuffled.
+    fetches = _responses(spark, root).withColumn("body_bytes", F.octet_length("body"))
+    return fetch_ops.readable_bodies(_latest(fetches, columns=["fetch_id", "status", "body_bytes", "fetched_at"]))
 
 
 def host_fetch_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -216,17 +223,17 @@ def approx_layer_distinct_urls(spark: SparkSession, root: str) -> DataFrame:
 
 def page_table(spark: SparkSession, root: str) -> DataFrame:
     """De-duplicated page table of all jobs' crawls, with new ids."""
-    return tb.page_table(_crawl(spark, root))
+    return tb.page_table(_first_visits(spark, root))
 
 
 def link_table(spark: SparkSession, root: str) -> DataFrame:
     """De-duplicated link table of all jobs' crawls, with new ids."""
-    return tb.link_table(_crawl(spark, root))
+    return tb.link_table(_first_visits(spark, root))
 
 
 def enrich_links(spark: SparkSession, root: str) -> DataFrame:
     """Crawled links with both ends' page id and title from the crawled page table."""
-    c = _crawl(spark, root)
+    c = _first_visits(spark, root)
     return tb.enrich_links(tb.link_table(c), tb.page_table(c))
 
 
@@ -407,8 +414,8 @@ def assign_batches(spark: SparkSession, root: str, batch_rows: int = 1000) -> Da
 # -- streaming ------------------------------------------------------------------
 
 def _stream_table(spark, root, name):
-
-    return spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    # A pattern, so that one file and a folder of part files are both read in full.
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 
 def stream_extract_pages(spark: SparkSession, root: str) -> DataFrame:

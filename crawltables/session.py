@@ -11,9 +11,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-__all__ = ["checkpoint_dir", "scratch_path", "table_path", "shuffle_partitions"]
+__all__ = ["checkpoint_dir", "scratch_path", "stored", "table_path", "shuffle_partitions"]
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -37,6 +37,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/tables-{uuid.uuid4().hex}/{name}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared scratch folder and read it back.
+
+    Later steps start from the files, so a lost executor costs no earlier work, every use sees
+    the same rows, and Spark knows their size when it chooses how to join them.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` in a folder of Parquet tables."""
     return f"{root.rstrip('/')}/{name}.parquet"

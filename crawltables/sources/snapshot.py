@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-__all__ = ["latest_responses", "distinct_fetches", "MAX_BROADCAST_REPLAYS"]
+from ..session import stored
+
+__all__ = ["latest_responses", "distinct_fetches"]
 
 _COLUMNS = ["fetch_id", "status", "error", "content_type", "body", "fetched_at"]
 
@@ -33,22 +35,14 @@ def latest_responses(responses: DataFrame, columns=None, attempts: bool = False)
     return latest.join(counts, "url")
 
 
-# Replayed fetch ids up to this count are broadcast; above it a plain shuffle de-duplicates.
-MAX_BROADCAST_REPLAYS = 4_000_000
-
-
 def distinct_fetches(responses: DataFrame) -> DataFrame:
     """One row per fetch id: replayed copies of a fetch are identical, so any one is kept.
 
-    Only fetch ids are shuffled to find the replayed ones.  When their number
-    is small enough to broadcast (it is counted first), fetches that were
-    never replayed pass through without a shuffle and only the replayed ones
-    are de-duplicated; otherwise every row goes through one shuffle.
+    The replayed ids are found from the ids alone and written first, so Spark knows their size
+    and broadcasts them where that is safe.  Fetches that were never replayed then pass through
+    without a shuffle, and only the replayed ones are de-duplicated.
     """
-    replayed = responses.groupBy("fetch_id").agg(F.count("*").alias("n")).where("n > 1").select("fetch_id")
-    if replayed.count() > MAX_BROADCAST_REPLAYS:
-        return responses.dropDuplicates(["fetch_id"])
-    ids = F.broadcast(replayed)
+    ids = stored(responses.groupBy("fetch_id").agg(F.count("*").alias("n")).where("n > 1").select("fetch_id"), "replayed_ids")
     once = responses.join(ids, "fetch_id", "left_anti")
     copies = responses.join(ids, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
     return once.unionByName(copies)
