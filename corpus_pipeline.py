@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawltables.llm import byte_bpe, decontaminate, exact_dedup, similar_texts, toxicity
-from crawltables.llm.store import stored
-from crawltables.session import table_path
+from crawltables.session import stored, table_path
 
 __all__ = ["STAGES", "run"]
 

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import table_path
-from .store import share, stored
+from ..session import stored, table_path
+from .store import share
 from .words import ALPHANUMERIC, Powers, Words, sliding, slices, split
 
 __all__ = ["find_passages", "drop_contaminated", "cut_passages", "contaminated_documents"]

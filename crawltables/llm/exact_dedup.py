@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import table_path
-from .store import stored
+from ..session import stored, table_path
 
 __all__ = ["exact_copies", "drop_exact_copies", "document_copies"]
 

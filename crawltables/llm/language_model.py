@@ -28,9 +28,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import table_path
+from ..session import stored, table_path
 from .counting import BLOCK_BYTES, block_counts, counts_of, in_blocks
-from .store import held_out, stored
+from .store import held_out
 from .words import NOT_SPACE, Powers, pair, slices, split
 
 __all__ = ["score_texts", "document_likelihoods"]

@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ..functions.columns import url_host
-from ..session import table_path
-from .store import stored
+from ..session import stored, table_path
 
 __all__ = ["main_text", "page_texts"]
 

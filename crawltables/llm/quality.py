@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import table_path
-from .store import held_out, share, spread, stored
+from ..session import stored, table_path
+from .store import held_out, share, spread
 from .words import NOT_SPACE, Powers, slices, split
 
 __all__ = ["train", "evidence", "posteriors", "rate", "document_quality"]

@@ -26,9 +26,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import table_path
+from ..session import stored, table_path
 from .counting import block_counts, coarse, counts_of, pack, range_edges, unpack
-from .store import share, stored
+from .store import share
 from .words import mix, slices
 
 __all__ = ["cut_repeats", "document_repeats"]

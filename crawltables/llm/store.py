@@ -7,23 +7,10 @@ from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
-
-__all__ = ["stored", "share", "held_out", "spread"]
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared scratch folder and read it back.
-
-    Later steps start from the files, so a lost executor costs no earlier work
-    and every use sees the same rows.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["share", "held_out", "spread"]
 
 
 Value = TypeVar("Value")
