@@ -16,9 +16,11 @@ import base64
 import hashlib
 import os
 import struct
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ..session import table_path
 
-__all__ = ["read_ranks", "sentencepiece_model", "ByteBpe", "encode", "decode", "token_digests", "document_tokens"]
+__all__ = ["read_ranks", "sentencepiece_model", "ByteBpe", "encode", "decode", "encode_checked", "token_digests", "document_tokens"]
 
 #: Contractions, letters, digits and other signs with a space before them, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -124,6 +126,15 @@ def _shared(spark: SparkSession, ranks_path: str) -> str:
     return os.path.basename(ranks_path)
 
 
+def _lists(rows: Iterator[list[int]]) -> pa.ListArray:
+    """An Arrow array of lists, gathered as plain 32-bit numbers."""
+    values, ends = array("i"), array("i", [0])
+    for row in rows:
+        values.extend(row)
+        ends.append(len(values))
+    return pa.ListArray.from_arrays(pa.array(np.frombuffer(ends, np.int32)), pa.array(np.frombuffer(values, np.int32)))
+
+
 def encode(spark: SparkSession, text: Column, ranks_path: str) -> Column:
     """The token ids of a text column, as array<int>."""
     name = _shared(spark, ranks_path)
@@ -132,11 +143,37 @@ def encode(spark: SparkSession, text: Column, ranks_path: str) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteBpe(read_ranks(SparkFiles.get(name)))
         for texts in batches:
-            yield pa.array([bpe.encode(t.as_py() or "") for t in texts], pa.list_(pa.int32()))
+            yield _lists(bpe.encode(t.as_py() or "") for t in texts)
 
     return ids(text)
 
 
+def encode_checked(spark: SparkSession, text: Column, ranks_path: str) -> Column:
+    """A struct of the token ids (``ids``) and whether they decode to the text exactly (``round_trip``).
+
+    One worker does both, so a task holds the vocabulary once and decoded texts never leave it.
+    """
+    name = _shared(spark, ranks_path)
+
+    @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
+    def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = ByteBpe(read_ranks(SparkFiles.get(name)))
+        for texts in batches:
+            same = []
+
+            def encoded() -> Iterator[list[int]]:
+                for value in texts:
+                    text = value.as_py() or ""
+                    ids = bpe.encode(text)
+                    same.append(bpe.decode(ids) == text.encode())
+                    yield ids
+
+            ids = _lists(encoded())
+            yield pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["ids", "round_trip"])
+
+    return checked.asNondeterministic()(text)
+
+
 def decode(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
     """The bytes that a column of token ids stands for, as binary; null for null."""
     name = _shared(spark, ranks_path)

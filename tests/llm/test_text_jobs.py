@@ -93,6 +93,8 @@ def test_tokens_equal_tiktoken_and_decode(spark, docs, rows):
     assert {r.doc_id: (r.ids, bytes(r.bytes)) for r in got} == {
         i: (plain.encode_ordinary(t or ""), (t or "").encode()) for i, t in rows
     }
+    checked = docs.select("doc_id", byte_bpe.encode_checked(spark, F.col("text"), RANKS).alias("tokens")).select("doc_id", "tokens.*")
+    assert {r.doc_id: (r.ids, r.round_trip) for r in checked.collect()} == {i: (plain.encode_ordinary(t or ""), True) for i, t in rows}
 
 
 def test_language_model_probabilities(docs, rows):
