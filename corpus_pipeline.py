@@ -41,9 +41,8 @@ def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text exactly."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = docs.select("doc_id", "lang", "source", "text", byte_bpe.encode(spark, F.col("text"), ranks).alias("ids"))
-    same = byte_bpe.decode(spark, F.col("ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", same.alias("round_trip"))
+    encoded = docs.select("doc_id", "lang", "source", byte_bpe.encode_checked(spark, F.col("text"), ranks).alias("tokens"))
+    return encoded.select("doc_id", "lang", "source", F.size("tokens.ids").alias("n_tokens"), "tokens.ids", "tokens.round_trip")
 
 
 STAGES = [
