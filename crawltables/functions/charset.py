@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import codecs
 import re
+from functools import cache
 
 __all__ = ["decode_body", "lookup_label", "choose_encoding"]
 
@@ -83,21 +84,32 @@ _PY_CODEC = {
     "utf-16be": "utf-16-be", "utf-16le": "utf-16-le",
 }
 
-# windows-1252 as WHATWG defines it: cp1252, with its five undefined bytes
-# mapped to the C1 control of the same value.
-_WIN1252 = "".join(
-    chr(b) if b < 0x80 or b >= 0xA0 else (bytes([b]).decode("cp1252", "ignore") or chr(b))
-    for b in range(256)
-)
-_WIN1252_C1 = {b: _WIN1252[b] for b in range(0x80, 0xA0)}
+_PY_CODEC["windows-1252"] = "cp1252"
 _X_USER_DEFINED = {b: chr(0xF780 + b - 0x80) for b in range(0x80, 0x100)}
+# Where the standard's koi8-u has the letters of Belarusian and Python's has box drawings.
+_KOI8_U = {0xAE: "\u045e", 0xBE: "\u040e"}
+
+
+@cache
+def _windows_table(enc: str) -> dict[int, str]:
+    """Characters of the bytes from 0x80; undefined ones below 0xA0 are the control of the same value."""
+    return {
+        b: bytes([b]).decode(_PY_CODEC[enc], "ignore") or (chr(b) if b < 0xA0 else "\ufffd") for b in range(0x80, 0x100)
+    }
 
 
 def _gb18030_errors(err: UnicodeDecodeError):
-    # The WHATWG gb18030 decoder maps a lone 0x80 byte to the euro sign.
-    if err.object[err.start] == 0x80:
+    """One U+FFFD for each invalid sequence; an ASCII byte in it is read again as text of its own."""
+    first, rest = err.object[err.start], err.object[err.start + 1 : err.start + 4]
+    if first == 0x80:
         return "€", err.start + 1
-    return "�", err.end
+    length = 1
+    if first != 0xFF and rest:
+        if not 0x30 <= rest[0] <= 0x39:
+            length = 1 if rest[0] < 0x80 else 2
+        elif all(low <= b <= high for b, (low, high) in zip(rest[1:], ((0x81, 0xFE), (0x30, 0x39)))):
+            length = 1 + len(rest)  # four bytes without a character, or cut off
+    return "�", err.start + length
 
 
 def _gb18030_handler() -> str:
@@ -276,8 +288,10 @@ def choose_encoding(body: bytes, content_type: str | None) -> tuple[str, int]:
 
 
 def _decode_with(enc: str, data: bytes) -> str:
-    if enc == "windows-1252":
-        return data.decode("latin-1").translate(_WIN1252_C1)
+    if enc.startswith("windows-"):
+        return data.decode("latin-1").translate(_windows_table(enc))
+    if enc == "koi8-u":
+        return "".join(_KOI8_U.get(b) or bytes([b]).decode("koi8_u") for b in data)
     if enc == "x-user-defined":
         return data.decode("latin-1").translate(_X_USER_DEFINED)
     if enc == "replacement":

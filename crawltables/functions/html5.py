@@ -224,6 +224,7 @@ class _Document:
         self.title = None
         self.hrefs = []
         self.template = 0
+        self.outside = []        # open and formatting elements around each open template
         self.skip_lf = False
         self.cursors = []        # live cursors, shifted when content is inserted before them
         self.foster = False      # the element being created goes before the current table
@@ -259,6 +260,16 @@ class _Document:
         if not in_script_or_style:
             self._insert("content", data, cursor)
 
+    def _open_template(self):
+        """A template's contents are a document of their own: nothing outside is open in it."""
+        self.template += 1
+        self.outside.append((self.stack, self.formatting))
+        self.stack, self.formatting = [], []
+
+    def _close_template(self):
+        self.template -= 1
+        self.stack, self.formatting = self.outside.pop()
+
     def _flush_pending(self):
         if self.pending:
             for p in self.pending:
@@ -317,8 +328,11 @@ class _Document:
             self._emit(data)
             self.foster = False
             return
-        if not self.in_foreign():
-            self._reconstruct()
+        if self.in_foreign():
+            # In SVG, script and style are ordinary elements.
+            self._emit(data, any(el.foreign and el.name in ("script", "style") for el in self.stack))
+            return
+        self._reconstruct()
         self._emit(data)
 
     def text_element(self, name: str, data: str):
@@ -372,7 +386,7 @@ class _Document:
                 if name in ("title", "style", "script", "noframes"):
                     return name
                 if name == "template":
-                    self.template += 1
+                    self._open_template()
                     return None
                 if mode == _IN_HEAD:
                     self.mode = _AFTER_HEAD
@@ -460,7 +474,7 @@ class _Document:
         if name in ("title", "style", "script", "noframes"):
             return name
         if name == "template":
-            self.template += 1
+            self._open_template()
             return None
         if name in _CLOSES_P:
             self._close_p_in_button_scope()
@@ -562,7 +576,7 @@ class _Document:
         mode = self.mode
         if mode < _IN_BODY:
             if name == "template" and self.template:
-                self.template -= 1
+                self._close_template()
                 return
             if mode == _INITIAL:
                 if name in ("head", "body", "html", "br"):
@@ -630,7 +644,7 @@ class _Document:
                         return
         if name == "template":
             if self.template:
-                self.template -= 1
+                self._close_template()
             return
         if name in ("body", "html"):
             return

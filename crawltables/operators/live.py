@@ -14,6 +14,7 @@ A *transport* is any picklable callable
 
 from __future__ import annotations
 
+import re
 import sys
 import time
 import urllib.error
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import url_host
 from ..plans.saving import open_table
+from ..sources.proxies import assign_proxies
 from ..sources.tables import RESPONSES
 from ..sources.snapshot import latest_responses
 from .crawl import Crawl, _expand, _max_depth, index_links, parse_snapshot
@@ -87,18 +89,20 @@ def _fetch_partition(transport, settings: FetchSettings):
             for url, headers, proxy, host in zip(pdf["url"], pdf["headers"], pdf["proxy"], pdf["host"]):
                 headers = dict(headers) if headers is not None else {}
                 proxy = None if proxy is None or proxy != proxy else proxy
-                if settings.respect_robots and host is not None and host not in robots:
-                    root = url.split("://", 1)[0] + "://" + host + "/robots.txt"
-                    status, _, _, body = transport(root, headers, settings.timeout, proxy)
+                # Rules belong to an origin: another port or scheme of the host has its own.
+                site = re.match(r"[^:/?#]+://[^/?#]*", url)
+                site = site and site[0].lower()
+                if settings.respect_robots and site and site not in robots:
+                    status, _, _, body = transport(site + "/robots.txt", headers, settings.timeout, proxy)
                     parser = urllib.robotparser.RobotFileParser()
                     ok = status is not None and 200 <= status <= 299 and body is not None
                     parser.parse(body.decode("utf-8", "replace").splitlines() if ok else [])
-                    robots[host] = parser
+                    robots[site] = parser
                 wait = settings.delay - (time.monotonic() - last.get(host, -1e9))
                 if wait > 0:
                     time.sleep(wait)
                 start = time.monotonic()
-                if settings.respect_robots and host in robots and not robots[host].can_fetch(settings.user_agent, url):
+                if settings.respect_robots and site in robots and not robots[site].can_fetch(settings.user_agent, url):
                     status, error, ctype, body = None, "disallowed by robots.txt", None, None
                 else:
                     status, error, ctype, body = transport(url, headers, settings.timeout, proxy)
@@ -141,13 +145,15 @@ def live_crawl(
     fetch_path: str,
     transport=urllib_transport,
     settings: FetchSettings | None = None,
+    proxies: DataFrame | None = None,
 ) -> Crawl:
     """Crawl the jobs over live HTTP, fetching each distinct URL once.
 
     Each layer's URLs that are not in the fetch table yet are fetched,
     appended to ``fetch_path`` (created if missing) and parsed; the layer is
     then expanded over everything fetched so far.  A crawl restarted with the same
-    ``fetch_path`` reuses what was already fetched.
+    ``fetch_path`` reuses what was already fetched.  With ``proxies`` (``host``,
+    ``port``) plain-http requests go through them, all of one host through the same.
     """
     settings = settings or FetchSettings()
     first = (
@@ -171,6 +177,9 @@ def live_crawl(
         wanted = frontier.select("url").distinct().join(known, "url", "left_anti")
         headers = F.create_map(F.lit("User-Agent"), F.lit(settings.user_agent), F.lit("Referer"), F.col("url"))
         start = (fetched.agg(F.max("fetch_id")).first()[0] or 0) + 1
+        if proxies is not None:
+            routed = assign_proxies(wanted, proxies)
+            wanted = routed.select("url", F.concat("proxy_host", F.lit(":"), "proxy_port").alias("proxy"))
         new = fetch_live(wanted.withColumn("headers", headers), transport, settings)
         new = new.withColumn("fetch_id", F.col("fetch_id") + F.lit(start)).checkpoint()
         new.write.mode("append").parquet(fetch_path)

@@ -22,6 +22,9 @@ CASES = [
     ('<title>T</title>text<a href="http://x', "T", "Ttext", []),
     # RCDATA title: tags inside are text; script text is raw
     ("<title>a<b>c</title><script>x &amp; y</script>", "a<b>c", "a<b>cx &amp; y", []),
+    # what a template opens does not go on after it, what was open before does
+    ("<template><p><a href=x></p></template>text", None, "text", []),
+    ("<a href=x><p>1<template></a><b>2</template>3</p>4</a>", None, "134", ["x"]),
     # an unclosed title runs to the end of the body
     ("<title>open", "open", "open", []),
     # the first title wins, even when a later one is in the body
@@ -90,3 +93,23 @@ def test_decoding_order():
     assert decode_body('<meta charset="gbk">中'.encode("gbk"), "text/html; charset=utf-8")[0] == "utf-8"
     # an unknown header label is ignored
     assert decode_body(b'<meta charset="koi8-r">', "text/html; charset=bogus")[0] == "koi8-r"
+
+
+def test_script_and_style_in_svg_are_not_content():
+    _, text, content, _ = extract("<title>T</title><svg><style>p{}</style><script>f()</script><text>drawn</text></svg>end")
+    assert text == "Tp{}f()drawnend" and content == "Tdrawnend"
+
+
+@pytest.mark.parametrize("charset, body, text", [
+    ("windows-1251", b"\x98\xc0", "\x98\u0410"),
+    ("windows-1254", b"\x8e\xd0", "\x8e\u011e"),
+    ("windows-1253", b"\x81\xd2\xe1", "\x81\ufffd\u03b1"),
+    ("windows-1252", b"\x81\x80", "\x81\u20ac"),
+    ("koi8-u", b"\xae\xbe\xc1", "\u045e\u040e\u0430"),
+    ("gbk", b"a\xff\x80b", "a\ufffd\u20acb"),
+    ("gbk", b"\x81\xffb", "\ufffdb"),
+    ("gbk", b"\x81 b", "\ufffd b"),
+    ("gbk", b"\xc4\xe3\x81\x30", "\u4f60\ufffd"),
+])
+def test_bytes_the_standard_defines(charset, body, text):
+    assert decode_body(body, f"text/html; charset={charset}")[1] == text

@@ -51,3 +51,24 @@ def test_robots_refusal(spark):
     live_crawl(spark, jobs, path, StubTransport(fx.FETCHES), FetchSettings(delay=0.0))
     row = spark.read.parquet(path).collect()[0]
     assert row.status is None and row.error == "disallowed by robots.txt"
+
+
+class ProxyLog(StubTransport):
+    """Answers with the proxy it was asked through; port 8080 of a site forbids everything."""
+
+    def __call__(self, url, headers, timeout, proxy):
+        if url == "http://a.test:8080/robots.txt":
+            return 200, None, "text/plain", b"User-agent: *\nDisallow: /\n"
+        return 200, None, "text/html", f"<title>{proxy}</title>".encode()
+
+
+def test_proxies_and_robots_by_port(spark):
+    path = scratch_path(spark, "fetched")
+    seeds = "http://a.test/1,http://a.test/2,http://a.test:8080/1,https://a.test/3"
+    proxies = spark.createDataFrame([("192.0.2.1", 80), ("192.0.2.2", 81)], "host string, port int")
+    live_crawl(spark, fx.jobs_df(spark, [(1, seeds, 1)]), path, ProxyLog({}), FetchSettings(delay=0.0), proxies)
+    rows = {r.url: r for r in spark.read.parquet(path).collect()}
+    assert rows["http://a.test:8080/1"].error == "disallowed by robots.txt"
+    assert bytes(rows["https://a.test/3"].body) == b"<title>None</title>"
+    through = {bytes(rows[f"http://a.test/{i}"].body) for i in (1, 2)}
+    assert len(through) == 1 and through < {b"<title>192.0.2.1:80</title>", b"<title>192.0.2.2:81</title>"}
