@@ -90,30 +90,34 @@ class ByteBpe:
         ).findall
         self.known: dict[str, tuple[int, ...]] = {}
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Remember the ids of pieces not seen before."""
-        if len(self.known) + len(pieces) > REMEMBERED:
-            self.known.clear()
-        merge = []
+    def _ids(self, pieces: set[str]) -> dict[str, tuple[int, ...]]:
+        """The ids of each piece."""
+        found, merge = {}, []
         for piece in pieces:
             whole = self.ranks.get(piece.encode())
             if whole is None:
                 merge.append(piece)
             else:
-                self.known[piece] = (whole,)
+                found[piece] = (whole,)
         as_chars = ["".join(map(_CHARS.__getitem__, piece.encode())) for piece in merge]
         for piece, ids in zip(merge, self.processor.encode(as_chars, num_threads=1)):
-            self.known[piece] = tuple(self.by_piece[i - 1] for i in ids)
+            found[piece] = tuple(self.by_piece[i - 1] for i in ids)
+        return found
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text."""
         pieces = self.pieces(text)
-        if new := set(pieces).difference(self.known):
-            before = len(self.known)
-            self._learn(new)
-            if len(self.known) < before + len(new):
-                self._learn(set(pieces).difference(self.known))
-        return list(chain.from_iterable(map(self.known.__getitem__, pieces)))
+        known = self.known
+        if new := set(pieces).difference(known):
+            found = self._ids(new)
+            if len(known) + len(found) > REMEMBERED:
+                # This text still needs what it shares with earlier ones, however many pieces it has.
+                found |= {piece: known[piece] for piece in set(pieces).intersection(known)}
+                known = found
+                self.known = found if len(found) <= REMEMBERED else {}
+            else:
+                known.update(found)
+        return list(chain.from_iterable(map(known.__getitem__, pieces)))
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that ids stand for."""

@@ -97,6 +97,17 @@ def test_tokens_equal_tiktoken_and_decode(spark, docs, rows):
     assert {r.doc_id: (r.ids, r.round_trip) for r in checked.collect()} == {i: (plain.encode_ordinary(t or ""), True) for i, t in rows}
 
 
+@pytest.mark.parametrize("remembered", [0, 3, 8])
+def test_texts_with_more_pieces_than_are_remembered(monkeypatch, remembered):
+    ranks = byte_bpe.read_ranks(RANKS)
+    plain = tiktoken.Encoding("plain", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", remembered)
+    bpe = byte_bpe.ByteBpe(ranks)
+    for text in ("one two", "one two " + " ".join(str(n * 7919) for n in range(50)), "two three", "", "three four five six one"):
+        assert bpe.encode(text) == plain.encode_ordinary(text)
+        assert len(bpe.known) <= remembered
+
+
 def test_language_model_probabilities(docs, rows):
     learned = [i % 3 > 0 for i, _ in rows]
     tokens = [[*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for _, t in rows]
