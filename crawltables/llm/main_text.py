@@ -1,17 +1,17 @@
 """Main text of web pages by the template that the pages of one host share.
 
-Every page is a tree of containers.  A container's token is its path: tag names with classes and
-ids, digits left out.  Its occurrence vector says how often it occurs on each page of the host.
-Tokens with equal vectors form an equivalence class; the class of what occurs once on every page is
-the outer template, and classes that repeat nest inside it.  Vectors are compared by a sum of hashes,
-so they are never gathered.
-
-The text between template tokens fills its slots.  The main slot is the article that most text is in
-or else the innermost container with most of the text.  Containers that say the same on every page of
-three or more belong to the template, as do menus, adverts, forms and the like by their names.
-
-A page without its host's main slot gives all text outside of such containers.  Null html and pages
-without text give an empty text.  Rows that share an id are pages of their own.
+Every page is a tree of containers.  A container's path has tag names with classes and ids, digits
+left out, and its token is the path and which of the page's containers with that path it is.  A
+token's occurrence vector says which pages of the host have it.  Vectors are compared by a sum of
+hashes, so they are never gathered.  If all tokens of a path have equal vectors, they are one
+equivalence class, and each has a role of its own in the template.  If not, the path repeats as often
+as a page needs it, and its containers share one role.  Roles nest as the containers do.
+
+The text directly in a container fills the slot of its role.  A slot that says the same on at least
+half of the host's pages, and on three or more, is part of the template.  The text of all other slots is the main
+text, without menus, adverts, forms and the like, which their names tell.
+
+Null html and pages without text give an empty text.  Rows that share an id are pages of their own.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ from __future__ import annotations
 import hashlib
 import html as references
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +33,9 @@ from ..session import stored, table_path
 
 __all__ = ["main_text", "page_texts"]
 
-#: Share of a host's pages that a container must occur on to belong to the template.
+#: Share of a host's pages, and number of pages, that a slot must say the same on to belong to the template.
 SUPPORT = 0.5
-#: Share of the text that the main slot must hold, if it is no article.
-MOST = 0.6
+LEAST_PAGES = 3
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -47,7 +48,8 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>]+
 _CONTAINERS = frozenset("body article main section div nav aside header footer form ul ol table menu dialog figure details".split())
 _BREAKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dl dt dd tr td th pre blockquote br hr address caption figcaption summary".split())
 _ARTICLES = frozenset(["article", "main"])
-_ASIDE = frozenset(["nav", "aside", "footer", "form", "menu", "dialog"])
+#: Containers that are never part of an article, whatever they hold.
+_NEVER = frozenset(["nav", "aside", "footer", "menu", "dialog"])
 #: Words in classes and ids of containers that are not part of an article.
 _ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo cookie cookies consent notice notices "
@@ -56,136 +58,146 @@ _ASIDE_WORDS = frozenset(
 )
 
 
-def _step(tag: str, attributes: str) -> tuple[str, bool]:
-    """A container's name in paths, and whether the name says that it is not part of an article."""
-    names = " ".join(value.strip("\"'") for value in _NAMES.findall(attributes)).lower()
-    words = re.findall(r"[^\W\d_]+", names)
-    return ".".join([tag, *words]), tag in _ASIDE or not _ASIDE_WORDS.isdisjoint(words)
+@dataclass(slots=True)
+class _Container:
+    """A container of a page; ``path`` is a hash, ``nth`` counts the page's containers with that path."""
 
+    tag: str
+    parent: _Container | None
+    path: int = 0
+    nth: int = 1
+    named: bool = False  # as something that is not part of an article
+    never: bool = False  # part of an article
+    texts: list[str] = field(default_factory=list)
 
-def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], bool, str, bool]]:
-    """(path, aside, text, opened) of each block of text, and of each container where it opens."""
-    path: list[tuple[str, str, bool]] = []
-    pieces: list[str] = []
-    at = 0
+    def around(self) -> Iterator[_Container]:
+        """The container and all that it is in."""
+        at = self
+        while at:
+            yield at
+            at = at.parent
+
+
+def _hash(text: str, before: int) -> int:
+    """A 56-bit hash of a text and the hash of what stands before it, the same in every process."""
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=7, key=before.to_bytes(8)).digest())
 
-    def place() -> tuple[tuple[str, ...], bool]:
-        return tuple(step for _, step, _ in path), any(aside for *_, aside in path)
 
-    def text() -> str:
-        joined = " ".join(references.unescape("".join(pieces)).split())
+def _open(tag: str, attributes: str, parent: _Container, times: Counter[int]) -> _Container:
+    """A new container in ``parent``."""
+    words = re.findall(r"[^\W\d_]+", " ".join(value.strip("\"'") for value in _NAMES.findall(attributes)).lower())
+    path = _hash(".".join([tag, *words]), parent.path)
+    times[path] += 1
+    # The header of an article belongs to it, that of a page does not.
+    named = tag == "form" or not _ASIDE_WORDS.isdisjoint(words) or (
+        tag == "header" and not any(c.tag in _ARTICLES for c in parent.around())
+    )
+    return _Container(tag, parent, path, times[path], named, parent.never or tag in _NEVER)
+
+
+def _blocks(html: str) -> list[tuple[_Container, str]]:
+    """The blocks of text of a page, each with the container that it is directly in."""
+    at = root = _Container("", None)
+    blocks: list[tuple[_Container, str]] = []
+    pieces: list[str] = []
+    times: Counter[int] = Counter()
+    end = 0
+
+    def flush() -> None:
+        if text := " ".join(references.unescape("".join(pieces)).split()):
+            blocks.append((at, text))
+            at.texts.append(text)
         pieces.clear()
-        return joined
 
     for match in _TAG.finditer(html):
-        pieces.append(html[at : match.start()])
-        at = match.end()
+        pieces.append(html[end : match.start()])
+        end = match.end()
         tag = (match[3] or "").lower()
         if tag not in _BREAKS:
             continue
-        if block := text():
-            yield *place(), block, False
-        if tag not in _CONTAINERS:
-            continue
-        if match[2]:
-            for i in range(len(path) - 1, -1, -1):
-                if path[i][0] == tag:
-                    del path[i:]
-                    break
-        else:
-            step, aside = _step(tag, match[4])
-            # The header of an article belongs to it, that of a page does not.
-            aside |= tag == "header" and _ARTICLES.isdisjoint(t for t, *_ in path)
-            path.append((tag, step, aside))
-            yield *place(), "", True
-    pieces.append(html[at:])
-    if block := text():
-        yield *place(), block, False
-
-
-def _containers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page the containers outside of asides: their path, number, characters and text hash."""
+        flush()
+        if tag in _CONTAINERS:
+            if not match[2]:
+                at = _open(tag, match[4], at, times)
+            elif closed := next((c for c in at.around() if c.tag == tag), None):
+                at = closed.parent or root
+    pieces.append(html[end:])
+    flush()
+    return blocks
+
+
+def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each page its filled slots: path, number, characters and text hash.
+
+    Path 0 is there for every page.
+    """
+    kinds = {
+        "host": pa.string(), "page": pa.int64(), "path": pa.int64(), "nth": pa.int32(), "n_chars": pa.int64(),
+        "text_hash": pa.int64(),
+    }
     for batch in batches:
         rows = []
         for host, page, html in zip(*(batch.column(i) for i in range(3))):
-            found: dict[tuple[str, ...], list] = {(): [1, 0, 0]}
-            for path, aside, text, opened in _blocks(html.as_py() or ""):
-                if aside:
+            found = {}
+            for container, _ in _blocks(html.as_py() or ""):
+                if container.never or any(c.named for c in container.around()):
                     continue
-                if opened:
-                    found.setdefault(path, [0, 0, 0])[0] += 1
-                for depth in range(len(path) + 1) if text else ():
-                    entry = found[path[:depth]]
-                    entry[1] += len(text)
-                    entry[2] = hash_text(text, entry[2])
-            rows += [(host.as_py(), page.as_py(), "/".join(path), *entry) for path, entry in found.items()]
-        names = ["host", "page", "path", "times", "n_chars", "text_hash"]
-        kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
-        columns = list(zip(*rows)) or [()] * len(names)
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
-
-
-def hash_text(text: str, before: int) -> int:
-    """A 63-bit hash of a text and the hash of what stands before it, the same in every process."""
-    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=7, key=before.to_bytes(8)).digest())
+                key = container.path, container.nth
+                if key not in found:
+                    own = " ".join(container.texts)
+                    found[key] = len(own), _hash(own, 0)
+            found.setdefault((0, 1), (0, 0))
+            rows += [(host.as_py(), page.as_py(), *key, *values) for key, values in found.items()]
+        columns = list(zip(*rows)) or [()] * len(kinds)
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
 
 
 def _templates(pages: DataFrame) -> DataFrame:
-    """Per host: the path of the main slot, and the containers that say the same everywhere."""
-    tokens = pages.select("host", F.xxhash64("page_id", "url").alias("page"), "html").mapInArrow(
-        _containers, "host string, page bigint, path string, times bigint, n_chars bigint, text_hash bigint"
+    """Per host: the slots that belong to the template."""
+    filled = pages.select("host", F.xxhash64("page_id", "url").alias("page"), "html").mapInArrow(
+        _slots, "host string, page bigint, path bigint, nth int, n_chars bigint, text_hash bigint"
+    )
+    lowest = [F.min(c).alias(c) for c in ("n_chars", "text_hash")]
+    tokens = filled.groupBy("host", "path", "nth", "page").agg(*lowest).groupBy("host", "path", "nth").agg(
+        F.sum(F.xxhash64("page").cast("decimal(38,0)")).alias("vector"), F.count("*").alias("pages"), F.sum("n_chars").alias("n_chars"),
+        F.min("text_hash").alias("low"), F.max("text_hash").alias("high"),
     )
-    classes = stored(
+    roles = stored(
         tokens.groupBy("host", "path").agg(
-            F.sum(F.xxhash64("page", "times").cast("decimal(38,0)")).alias("vector"),
-            F.count("*").alias("pages"),
-            F.sum("n_chars").alias("n_chars"),
-            (F.min("text_hash") == F.max("text_hash")).alias("constant"),
+            F.max("pages").alias("pages"), F.sum("n_chars").alias("n_chars"),
+            # One class: each token has its role.  Else number 0 stands for all of them.
+            F.when(F.min("vector") == F.max("vector"), F.collect_list(F.when(F.col("low") == F.col("high"), F.col("nth"))))
+            .when(F.min("low") == F.max("high"), F.array(F.lit(0))).otherwise(F.array().cast("array<int>")).alias("same"),
         ),
-        "template_tokens",
+        "template_roles",
     )
-    outer = classes.where("path = ''").select(
-        "host", F.col("vector").alias("outer_vector"), F.col("pages").alias("all_pages"), F.col("n_chars").alias("all_chars")
-    )
-    found = classes.join(outer, "host").where(F.col("pages") >= SUPPORT * F.col("all_pages"))
-    last = F.element_at(F.split("path", "/"), -1)
-    article = F.split(last, r"\.")[0].isin(*_ARTICLES)
-    fits = (article & (F.col("n_chars") > 0)) | (F.col("n_chars") >= MOST * F.col("all_chars"))
-    # Articles first, then what the outer template has once on every page, then the innermost.
-    rank = F.struct(
-        article, F.when(article, F.col("n_chars")).otherwise(0), F.col("vector") == F.col("outer_vector"),
-        F.size(F.split("path", "/")), F.col("path"),
-    )
-    fixed = (F.col("constant") & (F.col("pages") >= 3) & (F.col("path") != "") & (F.col("n_chars") > 0))
+    outer = roles.where("path = 0").select("host", F.col("pages").alias("all_pages"))
+    fixed = (F.col("pages") >= LEAST_PAGES) & (F.col("pages") >= SUPPORT * F.col("all_pages")) & (F.size("same") > 0) & (F.col("n_chars") > 0)
     return stored(
-        found.groupBy("host").agg(
-            F.max_by(F.when(fits, F.struct("path", "constant")), F.when(fits, rank)).alias("main"),
-            F.collect_set(F.when(fixed, F.col("path"))).alias("fixed"),
-        ).select(
-            # Where all pages have the same article, being the same says nothing.
-            "host", F.col("main.path").alias("slot"), F.when(~F.col("main.constant"), F.col("fixed")).alias("fixed")
+        roles.join(outer, "host").groupBy("host").agg(
+            F.collect_list(F.when(fixed, F.struct("path", "same"))).alias("fixed"),
         ),
         "templates",
     )
 
 
 @F.arrow_udf(StringType())
-def _slot_text(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for pages, slots, constants in batches:
+def _main_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for pages, templates in batches:
         texts = []
-        for html, slot, fixed in zip(pages, slots, constants):
-            slot, fixed = slot.as_py() or "", set(fixed.as_py() or ())
-            main, everything, seen = [], [], slot == ""
-            for path, aside, text, opened in _blocks(html.as_py() or ""):
-                name = "/".join(path)
-                inside = slot == "" or name == slot or name.startswith(slot + "/")
-                seen |= inside
-                if aside or opened or any("/".join(path[:i]) in fixed for i in range(1, len(path) + 1) if fixed):
-                    continue
-                everything.append(text)
-                if inside:
+        for html, template in zip(pages, templates):
+            fixed = {(role["path"], nth) for role in template.as_py() or () for nth in role["same"]}
+            kept, main = {}, []
+            for container, text in _blocks(html.as_py() or ""):
+                key = container.path, container.nth
+                if key not in kept:
+                    kept[key] = not (
+                        container.never or key in fixed or (container.path, 0) in fixed
+                        or any(c.named for c in container.around())
+                    )
+                if kept[key]:
                     main.append(text)
-            texts.append(" ".join(main if seen else everything))
+            texts.append(" ".join(main))
         yield pa.array(texts, pa.string())
 
 
@@ -196,7 +208,7 @@ def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html
         F.coalesce(url_host(url), F.lit("")).alias("host"),
     )
     # Both sides are read from files, so Spark can split a host with very many pages.
-    return rows.join(_templates(rows), "host", "left").select("page_id", "url", _slot_text.asNondeterministic()("html", "slot", "fixed").alias("text"))
+    return rows.join(_templates(rows), "host", "left").select("page_id", "url", _main_text.asNondeterministic()("html", "fixed").alias("text"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -143,3 +143,19 @@ def test_main_text_of_a_template(spark):
     rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(4)] + [(9, None, None), (10, "http://b.example/", "")]
     got = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
     assert got == {**{i: f"Head {i} One & two{i}. Three four." for i in range(4)}, 9: "", 10: ""}
+
+
+def texts_of(spark, pages):
+    """The main text of made-up pages of one host, in order."""
+    rows = [(i, f"http://a.example/{i}", html) for i, html in enumerate(pages)]
+    got = main_text.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    return [r.text for r in sorted(got)]
+
+
+def test_main_text_has_all_slots_that_vary(spark):
+    """The headline and the lead are beside the container with most of the text; equal boxes have their own roles."""
+    page = (
+        "<body><div>Welcome</div><div class=post><h1>Title {0}</h1><div class=lead>Lead {0}</div><div class=text>" + "Long {0}. " * 50 + "</div></div>"
+        "<div>Seen {0} times</div><div>All rights reserved</div>"
+    )
+    assert texts_of(spark, [page.format(i) for i in range(4)]) == [f"Title {i} Lead {i} " + f"Long {i}. " * 50 + f"Seen {i} times" for i in range(4)]
