@@ -11,6 +11,10 @@ The text directly in a container fills the slot of its role.  A slot that says t
 half of the host's pages, and on three or more, is part of the template.  The text of all other slots is the main
 text, without menus, adverts, forms and the like, which their names tell.
 
+Names do not count for what holds the main element, the first article or the first top heading of a
+page.  If all that a host's pages say is in containers with such names, they do not count for those
+around the slot with the most text.
+
 Null html and pages without text give an empty text.  Rows that share an id are pages of their own.
 """
 
@@ -48,6 +52,8 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>]+
 _CONTAINERS = frozenset("body article main section div nav aside header footer form ul ol table menu dialog figure details".split())
 _BREAKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dl dt dd tr td th pre blockquote br hr address caption figcaption summary".split())
 _ARTICLES = frozenset(["article", "main"])
+#: Containers whose names describe the page and not a place on it.
+_UNNAMED = _ARTICLES | {"body"}
 #: Containers that are never part of an article, whatever they hold.
 _NEVER = frozenset(["nav", "aside", "footer", "menu", "dialog"])
 #: Words in classes and ids of containers that are not part of an article.
@@ -85,7 +91,9 @@ def _hash(text: str, before: int) -> int:
 
 def _open(tag: str, attributes: str, parent: _Container, times: Counter[int]) -> _Container:
     """A new container in ``parent``."""
-    words = re.findall(r"[^\W\d_]+", " ".join(value.strip("\"'") for value in _NAMES.findall(attributes)).lower())
+    words = []
+    if tag not in _UNNAMED:
+        words = re.findall(r"[^\W\d_]+", " ".join(value.strip("\"'") for value in _NAMES.findall(attributes)).lower())
     path = _hash(".".join([tag, *words]), parent.path)
     times[path] += 1
     # The header of an article belongs to it, that of a page does not.
@@ -101,6 +109,7 @@ def _blocks(html: str) -> list[tuple[_Container, str]]:
     blocks: list[tuple[_Container, str]] = []
     pieces: list[str] = []
     times: Counter[int] = Counter()
+    main: dict[str, _Container] = {}
     end = 0
 
     def flush() -> None:
@@ -121,50 +130,56 @@ def _blocks(html: str) -> list[tuple[_Container, str]]:
                 at = _open(tag, match[4], at, times)
             elif closed := next((c for c in at.around() if c.tag == tag), None):
                 at = closed.parent or root
+        if not match[2] and not at.never and (tag in _ARTICLES or tag == "h1"):
+            main.setdefault(tag, at)
     pieces.append(html[end:])
     flush()
+    if holder := main.get("main") or main.get("article") or main.get("h1"):
+        for container in holder.around():
+            container.named = False
     return blocks
 
 
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page its filled slots: path, number, characters and text hash.
+    """For each page its filled slots: path, number, characters, text hash and the named containers around it.
 
     Path 0 is there for every page.
     """
     kinds = {
         "host": pa.string(), "page": pa.int64(), "path": pa.int64(), "nth": pa.int32(), "n_chars": pa.int64(),
-        "text_hash": pa.int64(),
+        "text_hash": pa.int64(), "named": pa.list_(pa.int64()),
     }
     for batch in batches:
         rows = []
         for host, page, html in zip(*(batch.column(i) for i in range(3))):
             found = {}
             for container, _ in _blocks(html.as_py() or ""):
-                if container.never or any(c.named for c in container.around()):
+                if container.never:
                     continue
                 key = container.path, container.nth
                 if key not in found:
                     own = " ".join(container.texts)
-                    found[key] = len(own), _hash(own, 0)
-            found.setdefault((0, 1), (0, 0))
+                    found[key] = len(own), _hash(own, 0), [c.path for c in container.around() if c.named]
+            found.setdefault((0, 1), (0, 0, []))
             rows += [(host.as_py(), page.as_py(), *key, *values) for key, values in found.items()]
         columns = list(zip(*rows)) or [()] * len(kinds)
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
 
 
 def _templates(pages: DataFrame) -> DataFrame:
-    """Per host: the slots that belong to the template."""
+    """Per host: the slots that belong to the template, and the containers whose names do not count."""
     filled = pages.select("host", F.xxhash64("page_id", "url").alias("page"), "html").mapInArrow(
-        _slots, "host string, page bigint, path bigint, nth int, n_chars bigint, text_hash bigint"
+        _slots, "host string, page bigint, path bigint, nth int, n_chars bigint, text_hash bigint, named array<bigint>"
     )
-    lowest = [F.min(c).alias(c) for c in ("n_chars", "text_hash")]
+    lowest = [F.min(c).alias(c) for c in ("n_chars", "text_hash", "named")]
     tokens = filled.groupBy("host", "path", "nth", "page").agg(*lowest).groupBy("host", "path", "nth").agg(
         F.sum(F.xxhash64("page").cast("decimal(38,0)")).alias("vector"), F.count("*").alias("pages"), F.sum("n_chars").alias("n_chars"),
-        F.min("text_hash").alias("low"), F.max("text_hash").alias("high"),
+        F.min("text_hash").alias("low"), F.max("text_hash").alias("high"), F.min("named").alias("named"),
     )
     roles = stored(
         tokens.groupBy("host", "path").agg(
-            F.max("pages").alias("pages"), F.sum("n_chars").alias("n_chars"),
+            F.max("pages").alias("pages"), F.sum("n_chars").alias("n_chars"), F.min("named").alias("named"),
+            F.count("*").alias("tokens"),
             # One class: each token has its role.  Else number 0 stands for all of them.
             F.when(F.min("vector") == F.max("vector"), F.collect_list(F.when(F.col("low") == F.col("high"), F.col("nth"))))
             .when(F.min("low") == F.max("high"), F.array(F.lit(0))).otherwise(F.array().cast("array<int>")).alias("same"),
@@ -173,27 +188,30 @@ def _templates(pages: DataFrame) -> DataFrame:
     )
     outer = roles.where("path = 0").select("host", F.col("pages").alias("all_pages"))
     fixed = (F.col("pages") >= LEAST_PAGES) & (F.col("pages") >= SUPPORT * F.col("all_pages")) & (F.size("same") > 0) & (F.col("n_chars") > 0)
+    varies = (F.col("n_chars") > 0) & ~(fixed & ((F.size("same") == F.col("tokens")) | F.array_contains("same", 0)))
     return stored(
         roles.join(outer, "host").groupBy("host").agg(
             F.collect_list(F.when(fixed, F.struct("path", "same"))).alias("fixed"),
+            F.max_by("named", F.when(varies, F.struct(-F.size("named"), "n_chars", "path"))).alias("plain"),
         ),
         "templates",
     )
 
 
 @F.arrow_udf(StringType())
-def _main_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for pages, templates in batches:
+def _main_text(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for pages, templates, plains in batches:
         texts = []
-        for html, template in zip(pages, templates):
+        for html, template, plain in zip(pages, templates, plains):
             fixed = {(role["path"], nth) for role in template.as_py() or () for nth in role["same"]}
-            kept, main = {}, []
+            plain, kept = set(plain.as_py() or ()), {}
+            main = []
             for container, text in _blocks(html.as_py() or ""):
                 key = container.path, container.nth
                 if key not in kept:
                     kept[key] = not (
                         container.never or key in fixed or (container.path, 0) in fixed
-                        or any(c.named for c in container.around())
+                        or any(c.named and c.path not in plain for c in container.around())
                     )
                 if kept[key]:
                     main.append(text)
@@ -208,7 +226,7 @@ def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html
         F.coalesce(url_host(url), F.lit("")).alias("host"),
     )
     # Both sides are read from files, so Spark can split a host with very many pages.
-    return rows.join(_templates(rows), "host", "left").select("page_id", "url", _main_text.asNondeterministic()("html", "fixed").alias("text"))
+    return rows.join(_templates(rows), "host", "left").select("page_id", "url", _main_text.asNondeterministic()("html", "fixed", "plain").alias("text"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -159,3 +159,14 @@ def test_main_text_has_all_slots_that_vary(spark):
         "<div>Seen {0} times</div><div>All rights reserved</div>"
     )
     assert texts_of(spark, [page.format(i) for i in range(4)]) == [f"Title {i} Lead {i} " + f"Long {i}. " * 50 + f"Seen {i} times" for i in range(4)]
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'><nav>Menu</nav><div><p>Text {0}</div>",
+    "<body><article class='post comments-open'><p>Text {0}</article><div class=comments>Nice {0}</div>",
+    "<body><form id=page><nav>Menu</nav><article>Text {0}</article><div class=ad>Buy {0}</div></form>",
+    "<body><form><div class=login>Hi</div><div><p>Text {0}</div></form><footer>Page {0}</footer>",
+    "<body><div class='page with-sidebar'><h1>Text {0}</h1><div class=sidebar>More {0}</div></div>",
+])
+def test_names_do_not_hide_what_holds_the_article(spark, page):
+    assert texts_of(spark, [page.format(i) for i in range(4)]) == [f"Text {i}" for i in range(4)]
