@@ -8,7 +8,8 @@ equivalence class, and each has a role of its own in the template.  If not, the
 as a page needs it, and its containers share one role.  Roles nest as the containers do.
 
 The text directly in a container fills the slot of its role.  A slot that says the same on at least
-half of the host's pages, and on three or more, is part of the template.  The text of all other slots is the main
+half of the host's pages, and on three or more, is part of the template.  Pages with the same text
+count once, so copies of an article do not make a template.  The text of all other slots is the main
 text, without menus, adverts, forms and the like, which their names tell.
 
 Names do not count for what holds the main element, the first article or the first top heading of a
@@ -143,7 +144,7 @@ def _blocks(html: str) -> list[tuple[_Container, str]]:
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each page its filled slots: path, number, characters, text hash and the named containers around it.
 
-    Path 0 is there for every page.
+    ``page`` is a hash of what the page says, and path 0 is there for every page.
     """
     kinds = {
         "host": pa.string(), "page": pa.int64(), "path": pa.int64(), "nth": pa.int32(), "n_chars": pa.int64(),
@@ -151,24 +152,27 @@ def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     }
     for batch in batches:
         rows = []
-        for host, page, html in zip(*(batch.column(i) for i in range(3))):
-            found = {}
-            for container, _ in _blocks(html.as_py() or ""):
+        for host, html in zip(batch.column(0), batch.column(1)):
+            found, said, all_said = {}, 0, 0
+            for container, text in _blocks(html.as_py() or ""):
                 if container.never:
                     continue
                 key = container.path, container.nth
                 if key not in found:
                     own = " ".join(container.texts)
                     found[key] = len(own), _hash(own, 0), [c.path for c in container.around() if c.named]
+                all_said = _hash(text, all_said)
+                if not found[key][2]:
+                    said = _hash(text, said)
             found.setdefault((0, 1), (0, 0, []))
-            rows += [(host.as_py(), page.as_py(), *key, *values) for key, values in found.items()]
+            rows += [(host.as_py(), said or all_said, *key, *values) for key, values in found.items()]
         columns = list(zip(*rows)) or [()] * len(kinds)
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
 
 
 def _templates(pages: DataFrame) -> DataFrame:
     """Per host: the slots that belong to the template, and the containers whose names do not count."""
-    filled = pages.select("host", F.xxhash64("page_id", "url").alias("page"), "html").mapInArrow(
+    filled = pages.select("host", "html").mapInArrow(
         _slots, "host string, page bigint, path bigint, nth int, n_chars bigint, text_hash bigint, named array<bigint>"
     )
     lowest = [F.min(c).alias(c) for c in ("n_chars", "text_hash", "named")]

@@ -170,3 +170,9 @@ def test_main_text_has_all_slots_that_vary(spark):
 ])
 def test_names_do_not_hide_what_holds_the_article(spark, page):
     assert texts_of(spark, [page.format(i) for i in range(4)]) == [f"Text {i}" for i in range(4)]
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    copy = "<body><article><p>The same<table><tr><td>Figures</table><section>Part two</section></article>"
+    others = [f"<body><article><p>Other {i}</article>" for i in range(2)]
+    assert texts_of(spark, [copy] * 3 + others) == ["The same Figures Part two"] * 3 + ["Other 0", "Other 1"]
