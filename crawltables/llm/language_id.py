@@ -6,9 +6,9 @@ several kinds of text, and a text gets the language of the centroid with the lar
 cosine.  Texts farther from every centroid than nearly all training texts are
 rejected as unknown.
 
-Document frequencies come from all training texts; the clusters from a sample of at
-most ``sample`` texts, shared evenly among languages.  Null texts and texts without a
-letter have no language.
+Document frequencies come from all training texts; the clusters from a sample of about
+``sample`` texts, shared evenly among languages.  However many languages there are, each
+has some texts in it.  Null texts and texts without a letter have no language.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import table_path
+from ..session import stored, table_path
 from .store import held_out, share, spread
 from .words import slices
 
@@ -31,8 +31,8 @@ UNKNOWN = "und"
 FEATURES = 4096
 CLUSTERS = 4
 SAMPLE = 4000
-#: Languages learned: those with the most training texts.
-LANGUAGES = 400
+#: Texts of each language in the sample, if it has as many.
+LEAST_TEXTS = 20
 #: Share of the training sample that lies beyond the distance at which texts are rejected.
 REJECTED = 0.001
 
@@ -104,27 +104,42 @@ def train(
                 total += (_counts(data, offsets) > 0).sum(axis=0)
         yield pa.RecordBatch.from_pydict({"feature": np.arange(FEATURES, dtype=np.int32), "texts": total})
 
-    labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    sizes = dict(labelled.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(LANGUAGES).collect())
-    if not sizes:
+    spark = docs.sparkSession
+    labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(lang).alias("lang"), F.col(text).alias("text"), spread(F.struct(doc_id, text)).alias("at")
+    )
+    sizes = stored(labelled.groupBy("lang").agg(F.count("*").alias("texts"), F.min("at").alias("first")), "languages")
+    n_languages, n_texts = sizes.agg(F.count("*"), F.sum("texts")).first()
+    if not n_languages:
         return None
-    counted = labelled.select(text).mapInArrow(frequencies, "feature int, texts bigint").groupBy("feature").sum("texts")
+    counted = labelled.select("text").mapInArrow(frequencies, "feature int, texts bigint").groupBy("feature").sum("texts")
     texts_with = np.zeros(FEATURES)
     for feature, n in counted.collect():
         texts_with[feature] = n
-    idf = np.log((1 + sum(sizes.values())) / (1 + texts_with)).astype(np.float32) + 1
-    shares = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, sample / len(sizes) / n)])
-    chosen = labelled.where(spread(F.col(doc_id)) < shares[F.col(lang)]).select(lang, text).limit(2 * sample).toArrow()
-    if not len(chosen):  # so few texts that chance took none
-        chosen = labelled.select(lang, text).limit(sample).toArrow()
-    model = LanguageModel(idf, np.zeros((1, FEATURES), np.float32), [])
-    texts = chosen[text].combine_chunks()
-    vectors = np.concatenate([model.vectors(_counts(data, offsets)) for _, data, offsets in slices(texts, rows=256)])
-    names = np.array(chosen[lang].to_pylist())
-    centroids = {name: _clusters(vectors[names == name], clusters) for name in sorted(set(names))}
-    model.centroids = np.concatenate(list(centroids.values()))
-    model.languages = [name for name, group in centroids.items() for _ in group]
-    model.least_similarity = float(np.quantile((vectors @ model.centroids.T).max(axis=1), REJECTED))
+    idf = np.log((1 + n_texts) / (1 + texts_with)).astype(np.float32) + 1
+    start = LanguageModel(idf, np.zeros((1, FEATURES), np.float32), [])
+    # The first text is always in, so chance leaves no language out.
+    taken = (F.col("at") * F.col("texts") < max(LEAST_TEXTS, sample / n_languages)) | (F.col("at") == F.col("first"))
+    chosen = stored(labelled.join(sizes, "lang").where(taken).select("lang", "text", "at"), "language_sample")
+
+    def cluster(group: pa.Table) -> pa.Table:
+        texts = group.sort_by([("at", "ascending"), ("text", "ascending")])["text"].combine_chunks()
+        vectors = np.concatenate([start.vectors(_counts(data, offsets)) for _, data, offsets in slices(texts, rows=256)])
+        found = [c.tobytes() for c in _clusters(vectors, clusters)]
+        return pa.table({"lang": pa.array([group["lang"][0].as_py()] * len(found), group["lang"].type), "centroid": pa.array(found, pa.binary())})
+
+    def similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = load()
+        for batch in batches:
+            for _, data, offsets in slices(batch.column(0), rows=256):
+                yield pa.RecordBatch.from_pydict({"similarity": model.nearest(_counts(data, offsets))[1].astype(float)})
+
+    kind = docs.schema[lang].dataType.simpleString()
+    found = chosen.groupBy("lang").applyInArrow(cluster, f"lang {kind}, centroid binary").toArrow().sort_by([("lang", "ascending"), ("centroid", "ascending")])
+    model = LanguageModel(idf, np.stack([np.frombuffer(c.as_py(), np.float32) for c in found["centroid"]]), found["lang"].to_pylist())
+    load = share(spark, model)
+    nearest = chosen.select("text").mapInArrow(similarities, "similarity double").toArrow()["similarity"]
+    model.least_similarity = float(np.quantile(nearest.to_numpy(), REJECTED))
     return model
 
 

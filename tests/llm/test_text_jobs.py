@@ -133,6 +133,16 @@ def test_languages_of_held_out_texts(spark):
     assert all(got[i] == lang for i, _, lang in texts) and got[900] == got[901] == "und"
 
 
+def test_every_language_is_learned(spark):
+    """Each of many made-up languages has two texts of its own words."""
+    rng = random.Random(5)
+    words = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(8)) for _ in range(420)]
+    docs = spark.createDataFrame([(2 * i + k, w + " and" * k, f"l{i}") for i, w in enumerate(words) for k in (0, 1)], "doc_id bigint, text string, lang string")
+    model = language_id.train(docs)
+    got = docs.select("lang", language_id.identify(spark, model, F.col("text")).nearest.alias("nearest")).collect()
+    assert len(set(model.languages)) == len(words) and all(r.lang == r.nearest for r in got)
+
+
 def test_main_text_of_a_template(spark):
     """Made-up pages: the box that says the same on every page is part of the template."""
     page = (
