@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -43,30 +44,45 @@ COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 #: Closes each block and the file; as text, it is the line separator of the writer.
 MARK = "BLOCKEND"
 #: Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 22
 #: Bytes of text in a file, on average.
 FILE_BYTES = 64 << 20
-#: Words whose ids each task remembers; when full, it starts afresh.
+#: Words whose ids each task remembers.
 REMEMBERED = 500_000
 
 _NO_ID = -(1 << 63)
+_RUN = 1 << 13  # ids packed at once; few enough to stay in the processor's cache
 
 
-def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Packed words and escapes of unsigned 64-bit ids, as many ids in every word as fit."""
-    n, places = len(ids), np.arange(len(ids), dtype=np.int64)
+def _selectors(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first id of each word and the word's selector."""
+    n, places = len(ids), np.arange(len(ids), dtype=np.int32)
     selector = np.zeros(n, np.uint8)  # of a word that starts at this id
+    largest = int(ids.max())
     for s, count in reversed(list(enumerate(COUNTS.tolist(), 1))):
+        if not largest >> 60 // count:
+            selector[: max(0, n - count + 1)] = s
+            continue
         wide = ids >> np.uint64(60 // count) > 0
-        next_wide = np.minimum.accumulate(np.where(wide, places, n)[::-1])[::-1]
-        selector[next_wide - places >= count] = s
+        next_wide = np.minimum.accumulate(np.where(wide, places, np.int32(n))[::-1])[::-1]
+        fits = next_wide - places >= count
+        if not fits.any():
+            break  # more ids of fewer bits fit nowhere either
+        selector[fits] = s
     following = (places + np.concatenate([[1], COUNTS])[selector]).tolist()
     starts, at = [], 0
     while at < n:
         starts.append(at)
         at = following[at]
     starts = np.array(starts, np.int64)
-    chosen = selector[starts]
+    return starts, selector[starts]
+
+
+def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Packed words and escapes of unsigned 64-bit ids, as many ids in every word as fit."""
+    runs = [(at, *_selectors(ids[at : at + _RUN])) for at in range(0, len(ids), _RUN)]
+    starts = np.concatenate([np.zeros(0, np.int64), *(at + first for at, first, _ in runs)])
+    chosen = np.concatenate([np.zeros(0, np.uint8), *(selectors for _, _, selectors in runs)])
     words = chosen.astype(np.uint64) << np.uint64(60)
     for s, count in enumerate(COUNTS.tolist(), 1):
         own = np.flatnonzero(chosen == s)
@@ -93,49 +109,42 @@ def unpack(words: np.ndarray, escapes: np.ndarray) -> np.ndarray:
 
 
 class WordTokenizer:
-    """A tokenizer whose tokens never span white space: it encodes each distinct word once."""
+    """A tokenizer that encodes each distinct word once.
+
+    Its tokens must not span white space, or a letter or digit and the punctuation after it.
+
+    Frequent words come early, so once ``REMEMBERED`` words are known, later ones are not kept.
+    """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.ids, self.sizes = np.zeros(1 << 20, np.uint64), np.zeros(1 << 16, np.int64)
-        self.used = 0
-
-    def _learn(self, words: list[str]) -> None:
-        """Append the ids of new words to those of the known ones."""
-        for encoding in (encodings := self.tokenizer.encode_batch(words, add_special_tokens=False)):
-            ids = encoding.ids
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.ids[self.used : self.used + len(ids)] = ids
-            self.used += len(ids)
-        first = len(self.known)
-        while first + len(words) > len(self.sizes):
-            self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
-        self.sizes[first : first + len(words)] = [len(e.ids) for e in encodings]
-        self.known.update(zip(words, range(first, first + len(words))))
+        self.ids, self.ends = np.zeros(0, np.uint64), np.zeros(1, np.int32)
+
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and where each word's ids end."""
+        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        return np.array(encoding.ids, np.uint64), np.cumsum(sizes, dtype=np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of each text's ids."""
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"([\pL\pN])([.,;:!?]+)", r"\1 \2"))
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        new = [word for word in distinct if word not in self.known]
-        if len(self.known) + len(new) > REMEMBERED and self.known:
-            self._forget()
-            new = distinct
-        self._learn(new)
-        place = np.array([self.known[word] for word in distinct], np.int64)
-        starts = np.cumsum(self.sizes[: len(self.known)]) - self.sizes[: len(self.known)]
-        which = place[words.indices.to_numpy()] if len(words) else np.zeros(0, np.int64)
-        sizes = self.sizes[which]
-        ends = np.cumsum(sizes)
-        ids = self.ids[np.repeat(starts[which] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        edges = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]
-        return ids, np.diff(edges)
+        distinct, n = words.dictionary.to_numpy(zero_copy_only=False).tolist(), len(self.known)
+        place = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int32, len(distinct))
+        unknown = np.flatnonzero(place < 0)
+        place[unknown] = np.arange(n, n + len(unknown))
+        new = [distinct[i] for i in unknown.tolist()]
+        ids, ends = self._word_ids(new)
+        ids, ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, self.ends[-1] + ends])
+        if n < REMEMBERED:
+            self.known.update(zip(new[: REMEMBERED - n], range(n, n + len(new))))
+            self.ends = ends[: len(self.known) + 1]
+            self.ids = ids[: self.ends[-1]]
+        found = pa.ListArray.from_arrays(ends, ids).take(pa.array(place).take(words.indices))
+        edges = found.offsets.to_numpy()[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]
+        return found.values.to_numpy(), np.diff(edges)
 
 
 def _block(doc_ids: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> bytes:
