@@ -1,11 +1,12 @@
 """How quality filters interact: what each removes in every order of applying them.
 
-A stream reads the documents in available-now micro-batches.  Each text is a key whose state
+A stream reads the documents in available-now micro-batches.  For each text, keyed state
 holds the smallest document id seen so far, because a copy fails the filter for repeated texts
 only if a smaller id has the same text.  When a smaller id arrives, the document held before has
 become a copy: the stream takes it back out of its counter and adds it to the one for failed
 copies.  The counters say, for each part of the corpus, how many documents fail exactly which
-filters, and all reports follow from them.
+filters, and all reports follow from them.  Texts are dealt into slots by hash, and one call
+updates all texts of a slot.
 
 Filters, by letter: A has under 200 words; B repeats over half of its words; C has over 3 %
 capital letters A-Z; D holds one of # $ % & * |; E repeats the text of a smaller id.
@@ -20,7 +21,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import Counter
 from collections.abc import Iterator
 from itertools import permutations
 
@@ -43,6 +43,9 @@ _FAILS = GOOD - 1
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _UPPER = bytes(range(ord("A"), ord("Z") + 1))
 _NO_ID = (1 << 63) - 1
+_HELD = ["key", "doc_id", "part", "marks", "n"]
+#: Texts whose state is read and written together.
+SLOT_TEXTS = 1024
 #: Bytes of a text that are split into words at once.
 _PART = 1 << 22
 
@@ -88,55 +91,52 @@ def _add_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row for all that one text, part and set of marks has at the text's smallest id, and one for the rest."""
     for rows in batches:
         rows["later"] = rows["doc_id"] > rows.groupby("key")["doc_id"].transform("min")
-        added = rows.groupby(["key", "part", "marks", "later"], as_index=False).agg(doc_id=("doc_id", "min"), n=("n", "sum"))
-        yield added[["key", "doc_id", "part", "marks", "n"]]
+        added = rows.groupby(["slot", "key", "part", "marks", "later"], as_index=False).agg(doc_id=("doc_id", "min"), n=("n", "sum"))
+        yield added.drop(columns="later")
 
 
-def _changes(key: tuple[bytes], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the new rows of a text change in the counters."""
-    rows = [row for batch in batches for row in zip(*(batch[c].tolist() for c in ("doc_id", "part", "marks", "n")))]
-    least, held = None, Counter()
+def _changes(slot: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What the new rows of a slot's texts change in the counters.
+
+    The state has the rows that each text has at its smallest id.
+    """
+    rows = pd.concat(batches, ignore_index=True)[_HELD].assign(new=True)
     if state.exists:
-        least, *columns = state.get
-        held.update({(part, marks): n for part, marks, n in zip(*columns)})
-    smallest = min(row[0] for row in rows)
-    changes = Counter()
-    if least is None or smallest < least:
-        for (part, marks), n in held.items():
-            changes[part, marks] -= n
-            changes[part, marks | COPY] += n
-        least, held = smallest, Counter()
-    for doc_id, part, marks, n in rows:
-        if doc_id > least:
-            changes[part, marks | COPY] += n
-        else:
-            changes[part, marks] += n
-            held[part, marks] += n
-    parts, marks = zip(*held)
-    state.update((least, list(parts), list(marks), list(held.values())))
-    parts, marks = zip(*changes)
-    yield pd.DataFrame({"part": parts, "marks": marks, "n": list(changes.values())})
+        held = pa.ipc.open_stream(state.get[0]).read_pandas()
+        rows = pd.concat([held.assign(new=False), rows], ignore_index=True)
+    copy = rows["doc_id"] > rows.groupby("key")["doc_id"].transform("min")
+    first = rows[~copy].groupby(["key", "doc_id", "part", "marks"], as_index=False)["n"].sum()
+    table, packed = pa.Table.from_pandas(first, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, table.schema) as stream:
+        stream.write_table(table)
+    state.update((packed.getvalue().to_pybytes(),))
+    retracted = rows[copy & ~rows["new"]]
+    added = rows[copy | rows["new"]]
+    changes = pd.concat([retracted.assign(n=-retracted["n"]), added.assign(marks=added["marks"].where(~copy, added["marks"] | COPY))])
+    yield changes.groupby(["part", "marks"], as_index=False)["n"].sum()
 
 
 def start_audit_stream(
-    docs: DataFrame, labels: DataFrame, changes_path: str, checkpoint_path: str, doc_id: str = "doc_id", text: str = "text", part: str = "lang"
+    docs: DataFrame, labels: DataFrame, changes_path: str, checkpoint_path: str, slots: int,
+    doc_id: str = "doc_id", text: str = "text", part: str = "lang",
 ) -> StreamingQuery:
     """Stream documents into a table of counter changes until the available files are read.
 
-    ``labels`` has ``doc_id``, ``quality`` and ``toxic``.  Started again with the same paths, the
-    stream goes on with files that have come since.
+    ``labels`` has ``doc_id``, ``quality`` and ``toxic``.  ``slots`` should be about the number of
+    texts divided by ``SLOT_TEXTS``.  Started again with the same paths and slots, the stream goes
+    on with files that have come since.
     """
     known = labels.where("doc_id is not null").groupBy("doc_id").agg(
         (F.when(F.max(F.col("quality") == 1), GOOD).otherwise(0) + F.when(F.max(F.col("toxic") == 1), TOXIC).otherwise(0)).alias("labelled")
     )
     found = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(part, F.lit("")).alias("part"), marked_texts(F.col(text)).alias("t"))
     rows = found.join(known, "doc_id", "left").select(
-        "t.key", F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), "part",
+        F.pmod(F.xxhash64("t.key"), F.lit(slots)).alias("slot"), "t.key", F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), "part",
         (F.col("t.marks") + F.coalesce("labelled", F.lit(0))).alias("marks"), F.lit(1).cast("bigint").alias("n"),
     )
-    changes = rows.mapInPandas(_add_copies, "key binary, doc_id bigint, part string, marks int, n bigint").groupBy("key").applyInPandasWithState(
-        _changes, "part string, marks int, n bigint", "doc_id bigint, parts array<string>, marks array<int>, n array<bigint>",
-        "append", GroupStateTimeout.NoTimeout,
+    added = rows.mapInPandas(_add_copies, "slot bigint, key binary, part string, marks int, doc_id bigint, n bigint")
+    changes = added.groupBy("slot").applyInPandasWithState(
+        _changes, "part string, marks int, n bigint", "texts binary", "append", GroupStateTimeout.NoTimeout
     )
     writer = changes.writeStream.outputMode("append").format("parquet").option("path", changes_path)
     return writer.option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start()
@@ -182,6 +182,6 @@ def document_filter_audit(spark: SparkSession, root: str, batches: int = 4) -> D
     changes = scratch_path(spark, "counter_changes")
     start_audit_stream(
         stream.parquet(f"{path[:-1]}[{path[-1]}]"), stored(spark.read.parquet(table_path(root, "labels")), "labels"),
-        changes, scratch_path(spark, "audit_stream"),
+        changes, scratch_path(spark, "audit_stream"), -(-docs.count() // SLOT_TEXTS) or 1,
     ).awaitTermination()
     return interaction_report(part_counters(spark.read.schema("part string, marks int, n bigint").parquet(changes)))

@@ -61,7 +61,7 @@ def test_smaller_ids_that_arrive_later(spark, tmp_path):
         part = [(*doc, "clash") for doc in docs[first : first + 50]]
         spark.createDataFrame(part, SCHEMA).write.mode("append").parquet(source)
         stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 2).parquet(source)
-        filter_audit.start_audit_stream(stream, label_rows, changes, state).awaitTermination()
+        filter_audit.start_audit_stream(stream, label_rows, changes, state, slots=5).awaitTermination()
         counters = filter_audit.part_counters(spark.read.parquet(changes))
         got = filter_audit.interaction_report(counters).collect()
         assert {(r.part, r.filter_order, r.step): list(r[3:]) for r in got} == plain_report(docs[: first + 50], labels)
