@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, stored
 
 __all__ = ["components"]
 
@@ -13,13 +13,13 @@ __all__ = ["components"]
 def _hang_larger(edges: DataFrame) -> DataFrame:
     """Link every neighbour above a node to the smallest node in its neighbourhood."""
     both = edges.union(edges.select("b", "a"))
-    least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+    least = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), "least_neighbours")
     return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
 def _hang_smaller(edges: DataFrame) -> DataFrame:
     """Link every node, and its neighbours below, to the smallest of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    least = stored(edges.groupBy("a").agg(F.min("b").alias("least")), "least_neighbours")
     moved = edges.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.union(least).distinct()
 
@@ -28,7 +28,8 @@ def components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of ``edges`` (two columns of one type) is connected with.
 
     Alternates the two star operations until every component is a star around its smallest
-    node, which is when a round changes nothing.  Each round is checkpointed.  Returns ``node``
+    node, which is when a round changes nothing.  Each round is checkpointed, and the smallest
+    neighbours are written before they are joined, so that Spark can split a hub's rows.  Returns ``node``
     and ``component``; edges with a null end are ignored, and so is a node linked only to itself.
     """
     checkpoint_dir(edges.sparkSession)
