@@ -15,9 +15,10 @@ from .operators import crawl as crawl_ops
 from .operators import extract as ex
 from .operators import fetch as fetch_ops
 from .operators import frontier as fr
-from .operators import graph, stats
+from .operators import graph, search, stats
 from .operators import tables as tb
 from .operators.batches import assign_batches as split
+from .operators.history import page_versions
 from .plans.checks import import_links, key_violations
 from .plans.checks import validate_crawl_jobs as validate
 from .plans.ingest import ingest_responses as ingest
@@ -25,7 +26,7 @@ from .plans.saving import candidate_rows
 from .plans.upsert import current_pages
 from .plans.upsert import stale_pages as stale
 from .plans.upsert import upsert_pages as merge
-from .session import scratch_path
+from .session import scratch_path, stored
 from .sources import proxies as px
 from .sources.snapshot import distinct_fetches
 from .sources.snapshot import latest_responses as _latest
@@ -333,6 +334,11 @@ def connected_sites(spark: SparkSession, root: str) -> DataFrame:
     return graph.connected_hosts(read_table(spark, root, "stored_links"))
 
 
+def predict_links(spark: SparkSession, root: str) -> DataFrame:
+    """The ten likeliest missing links of each page of the stored link graph."""
+    return graph.predict_links(read_table(spark, root, "stored_links"))
+
+
 def approx_distinct_targets(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct link targets per source host."""
     return graph.approx_distinct_targets(read_table(spark, root, "stored_links"))
@@ -411,6 +417,23 @@ def assign_batches(spark: SparkSession, root: str, batch_rows: int = 1000) -> Da
     return split(read_table(spark, root, "stored_pages"), "page_id", batch_rows)
 
 
+# -- search and history -----------------------------------------------------------
+
+def search_index(spark: SparkSession, root: str) -> DataFrame:
+    """Write a full-text index of the current pages, laid out by term, and return all of it."""
+    pages = stored(ex.titled(ex.parse_pages(ex.readable_fetches(_latest(_responses(spark, root))))).select("url", "page_content"), "page_content")
+    path = scratch_path(spark, "search_index")
+    search.write_index(search.weigh_terms(search.page_terms(pages), pages.count()), path)
+    return search.read_index(spark, path)
+
+
+def page_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write the versions of every page over all stored fetches and return them."""
+    fetches = distinct_fetches(ex.readable_fetches(_responses(spark, root)))
+    pages = ex.parse_pages(fetches, keys=("fetch_id", "url", "fetched_at")).where(F.col("title").isNotNull())
+    return stored(page_versions(pages), "page_history")
+
+
 # -- streaming ------------------------------------------------------------------
 
 def _stream_table(spark, root, name):

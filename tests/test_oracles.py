@@ -22,6 +22,7 @@ ORACLES = [
     ("host_link_matrix", graph.HOST_LINK_MATRIX_SQL),
     ("orphan_pages", graph.ORPHAN_PAGES_SQL),
     ("dead_links", graph.DEAD_LINKS_SQL),
+    ("predict_links", graph.PREDICT_LINKS_SQL),
     ("validate_crawl_jobs", checks.VALIDATE_CRAWL_JOBS_SQL),
     ("import_stored_tables", checks.IMPORT_STORED_TABLES_SQL),
     ("read_proxies", proxies.READ_PROXIES_SQL),
