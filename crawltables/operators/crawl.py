@@ -26,7 +26,8 @@ from ..sources.snapshot import latest_responses
 from .frontier import layer_one_requests
 
 __all__ = [
-    "Site", "parse_snapshot", "index_links", "stored_site", "Crawl", "crawl", "first_visits", "crawl_no_revisit",
+    "Site", "parse_snapshot", "index_links", "stored_site", "max_depth", "Crawl", "crawl", "first_requests",
+    "unseen_requests", "one_request_each", "first_visits", "crawl_no_revisit",
     "CHECKPOINT_EVERY",
 ]
 
@@ -108,7 +109,8 @@ def stored_site(responses: DataFrame) -> Site:
     return index_links(parse_snapshot(snap))
 
 
-def _max_depth(jobs: DataFrame) -> int:
+def max_depth(jobs: DataFrame) -> int:
+    """The most layers that a job asks for."""
     value = jobs.agg(F.max("crawl_layer_num")).first()[0]
     return int(value or 0)
 
@@ -180,7 +182,7 @@ def crawl(jobs: DataFrame, site: Site) -> Crawl:
     )
     layers = [first]
     frontier = first
-    depth = _max_depth(jobs)
+    depth = max_depth(jobs)
     for layer in range(1, depth):
         frontier = _expand(frontier, site, layer)
         if layer + 1 < depth:
@@ -195,6 +197,33 @@ def crawl(jobs: DataFrame, site: Site) -> Crawl:
     return Crawl(requests, site)
 
 
+def first_requests(jobs: DataFrame) -> DataFrame:
+    """Each job's distinct layer-1 URLs, as the first frontier of a crawl without revisits."""
+    seeds = layer_one_requests(jobs).where(F.col("depth") >= 1)
+    return seeds.select("job_id", "depth", "url").distinct().withColumn("layer", F.lit(1))
+
+
+def unseen_requests(layers: list[DataFrame], site: Site) -> DataFrame:
+    """The next frontier: links of the last layer's visits to URLs that the job has not requested yet."""
+    layer = len(layers)
+    seen = reduce(DataFrame.unionByName, [f.select("job_id", "url") for f in layers])
+    return (
+        layers[-1].where(F.col("depth") > layer)
+        .join(site.targets, "url")
+        .select("job_id", "depth", F.col("target").alias("url"))
+        .distinct()
+        .join(seen, ["job_id", "url"], "left_anti")
+        .withColumn("layer", F.lit(layer + 1))
+    )
+
+
+def one_request_each(layers: list[DataFrame]) -> DataFrame:
+    """The frontiers of a crawl without revisits as one table of requests."""
+    return reduce(DataFrame.unionByName, layers).select(
+        "job_id", F.col("layer").cast("int").alias("layer"), "url", F.lit(1).cast("bigint").alias("requests")
+    )
+
+
 def first_visits(jobs: DataFrame, site: Site) -> Crawl:
     """Crawl requesting every URL at most once per job.
 
@@ -203,35 +232,16 @@ def first_visits(jobs: DataFrame, site: Site) -> Crawl:
     crawl with revisits, in the same first layers, without counting paths,
     whose number can pass any integer in a deep crawl.
     """
-    first = (
-        layer_one_requests(jobs)
-        .where(F.col("depth") >= 1)
-        .select("job_id", "depth", "url")
-        .distinct()
-        .withColumn("layer", F.lit(1))
-    )
-    layers = [first]
-    frontier = first
-    depth = _max_depth(jobs)
+    layers = [first_requests(jobs)]
+    depth = max_depth(jobs)
     for layer in range(1, depth):
-        seen = reduce(DataFrame.unionByName, [f.select("job_id", "url") for f in layers])
-        frontier = (
-            frontier.where(F.col("depth") > layer)
-            .join(site.targets, "url")
-            .select("job_id", "depth", F.col("target").alias("url"))
-            .distinct()
-            .join(seen, ["job_id", "url"], "left_anti")
-            .withColumn("layer", F.lit(layer + 1))
-        )
+        frontier = unseen_requests(layers, site)
         if layer + 1 < depth:
             frontier = frontier.checkpoint()
             if layer % CHECKPOINT_EVERY == 0 and frontier.isEmpty():
                 break
         layers.append(frontier)
-    requests = reduce(DataFrame.unionByName, layers).select(
-        "job_id", F.col("layer").cast("int").alias("layer"), "url", F.lit(1).cast("bigint").alias("requests")
-    )
-    return Crawl(requests, site)
+    return Crawl(one_request_each(layers), site)
 
 
 def crawl_no_revisit(jobs: DataFrame, site: Site) -> DataFrame:

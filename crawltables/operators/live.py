@@ -1,9 +1,10 @@
 """Live HTTP fetching on the executors, producing rows shaped like the stored fetch log.
 
 Requests are hash-partitioned by host and sorted, so each host is served by
-one task at a time: that task reads ``robots.txt`` once, waits ``delay``
-seconds between requests to the host, caps the body size and honours the
-timeout.  Every outcome becomes a row (``status``, ``error``, ``body``);
+one task at a time: that task waits between requests to the host as its
+robots.txt asks, and honours the timeout.  Each site's robots.txt is fetched
+once, from the site's own port, before its first URL, and decides which URLs
+are fetched at all.  Every outcome becomes a row (``status``, ``error``, ``body``);
 nothing raises.  Results are appended to a fetch table as soon as a layer is
 fetched, so a URL is fetched once however many actions later read it.
 
@@ -14,12 +15,10 @@ A *transport* is any picklable callable
 
 from __future__ import annotations
 
-import re
 import sys
 import time
 import urllib.error
 import urllib.request
-import urllib.robotparser
 from dataclasses import dataclass
 from functools import reduce
 
@@ -33,11 +32,14 @@ from ..plans.saving import open_table
 from ..sources.proxies import assign_proxies
 from ..sources.tables import RESPONSES
 from ..sources.snapshot import latest_responses
-from .crawl import Crawl, _expand, _max_depth, index_links, parse_snapshot
-from .frontier import layer_one_requests
-from ..session import shuffle_partitions
+from .crawl import Crawl, first_requests, first_visits, index_links, max_depth, one_request_each, parse_snapshot, unseen_requests
+from .robots import judge_urls, site_rules, url_site
+from ..session import checkpoint_dir, shuffle_partitions, stored
 
-__all__ = ["urllib_transport", "FetchSettings", "fetch_live", "live_crawl"]
+__all__ = ["urllib_transport", "FetchSettings", "fetch_live", "live_crawl", "replay_crawl", "fetch_log", "REFUSED"]
+
+#: The error of URLs that robots.txt kept from being fetched.
+REFUSED = "disallowed by robots.txt"
 
 # Ship the fetch code with the task, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -72,7 +74,7 @@ def urllib_transport(url, headers, timeout, proxy, max_bytes=None):
 
 @dataclass
 class FetchSettings:
-    """Politeness and limits of a live fetch."""
+    """Politeness and limits of a live fetch; ``delay`` holds for sites that name none."""
 
     user_agent: str = "crawltables/1.0"
     timeout: float = 10.0
@@ -82,30 +84,17 @@ class FetchSettings:
 
 def _fetch_partition(transport, settings: FetchSettings):
     def run(batches):
-        robots: dict = {}
         last: dict = {}
         for pdf in batches:
             out = {k: [] for k in ("url", "status", "error", "content_type", "body", "fetched_at", "elapsed_ms")}
-            for url, headers, proxy, host in zip(pdf["url"], pdf["headers"], pdf["proxy"], pdf["host"]):
+            for url, headers, proxy, host, delay in zip(pdf["url"], pdf["headers"], pdf["proxy"], pdf["host"], pdf["delay"]):
                 headers = dict(headers) if headers is not None else {}
                 proxy = None if proxy is None or proxy != proxy else proxy
-                # Rules belong to an origin: another port or scheme of the host has its own.
-                site = re.match(r"[^:/?#]+://[^/?#]*", url)
-                site = site and site[0].lower()
-                if settings.respect_robots and site and site not in robots:
-                    status, _, _, body = transport(site + "/robots.txt", headers, settings.timeout, proxy)
-                    parser = urllib.robotparser.RobotFileParser()
-                    ok = status is not None and 200 <= status <= 299 and body is not None
-                    parser.parse(body.decode("utf-8", "replace").splitlines() if ok else [])
-                    robots[site] = parser
-                wait = settings.delay - (time.monotonic() - last.get(host, -1e9))
+                wait = delay - (time.monotonic() - last.get(host, -1e9))
                 if wait > 0:
                     time.sleep(wait)
                 start = time.monotonic()
-                if settings.respect_robots and site in robots and not robots[site].can_fetch(settings.user_agent, url):
-                    status, error, ctype, body = None, "disallowed by robots.txt", None, None
-                else:
-                    status, error, ctype, body = transport(url, headers, settings.timeout, proxy)
+                status, error, ctype, body = transport(url, headers, settings.timeout, proxy)
                 last[host] = time.monotonic()
                 out["url"].append(url)
                 out["status"].append(status)
@@ -120,14 +109,16 @@ def _fetch_partition(transport, settings: FetchSettings):
 
 
 def fetch_live(requests: DataFrame, transport=urllib_transport, settings: FetchSettings | None = None) -> DataFrame:
-    """Fetch ``requests`` (``url``, ``headers``, optional ``proxy``) once each, host by host."""
+    """Fetch ``requests`` (``url``, ``headers``, optional ``proxy`` and ``delay``) once each, host by host."""
     settings = settings or FetchSettings()
     spark = requests.sparkSession
     partitions = shuffle_partitions(spark)
     if "proxy" not in requests.columns:
         requests = requests.withColumn("proxy", F.lit(None).cast("string"))
+    if "delay" not in requests.columns:
+        requests = requests.withColumn("delay", F.lit(settings.delay))
     by_host = (
-        requests.select("url", "headers", "proxy", url_host("url").alias("host"))
+        requests.select("url", "headers", "proxy", "delay", url_host("url").alias("host"))
         .repartition(partitions, "host")
         .sortWithinPartitions("host")
     )
@@ -156,46 +147,84 @@ def live_crawl(
     ``port``) plain-http requests go through them, all of one host through the same.
     """
     settings = settings or FetchSettings()
-    first = (
-        layer_one_requests(jobs)
-        .where(F.col("depth") >= 1)
-        .groupBy("job_id", "depth", "url")
-        .agg(F.count("*").alias("requests"))
-        .withColumn("layer", F.lit(1))
-        .checkpoint()
-    )
+    checkpoint_dir(spark)
+    agent = settings.user_agent.split("/")[0]
+    parts, robots = [], []
 
-    parts = []
-
-    def fetch_missing(frontier):
+    def fetch(urls: DataFrame) -> DataFrame:
+        """Fetch distinct URLs through their proxies; ``fetch_id`` is unique within the result."""
+        headers = F.create_map(F.lit("User-Agent"), F.lit(settings.user_agent), F.lit("Referer"), F.col("url"))
+        if proxies is not None:
+            urls = assign_proxies(urls, proxies).withColumn("proxy", F.concat("proxy_host", F.lit(":"), "proxy_port"))
+        return fetch_live(urls.withColumn("headers", headers), transport, settings).checkpoint()
+
+    def judged(urls: DataFrame) -> DataFrame:
+        """Add what the robots.txt of each URL's site says, after fetching those not asked for yet."""
+        if not settings.respect_robots:
+            return urls.withColumns({"refused": F.lit(False), "delay": F.lit(settings.delay)})
+        sites = urls.select(url_site("url").alias("site")).where("site != ''").distinct()
+        if robots:
+            asked = reduce(DataFrame.unionByName, robots).select("site")
+            sites = sites.join(asked, "site", "left_anti")
+        answers = fetch(sites.select(F.concat("site", F.lit("/robots.txt")).alias("url")))
+        robots.append(answers.select(
+            url_site("url").alias("site"), "status", "body", F.lit(None).cast("string").alias("crawl_delay"), "fetched_at", F.col("fetch_id").alias("robots_id")
+        ))
+        rules = stored(site_rules(reduce(DataFrame.unionByName, robots), agent), "robots_rules")
+        return judge_urls(urls, rules, settings.delay)
+
+    def fetch_missing(frontier: DataFrame):
         """Fetch the frontier's URLs not fetched yet; parse only those; index all pages."""
         fetched = open_table(spark, fetch_path, RESPONSES)
-        known = fetched.select("url").distinct()
         if not parts:
             # Pages fetched by an earlier run of this crawl.
             parts.append(parse_snapshot(latest_responses(fetched)))
-        wanted = frontier.select("url").distinct().join(known, "url", "left_anti")
-        headers = F.create_map(F.lit("User-Agent"), F.lit(settings.user_agent), F.lit("Referer"), F.col("url"))
+        wanted = frontier.select("url").distinct().join(fetched.select("url").distinct(), "url", "left_anti")
+        wanted = stored(judged(wanted), "judged_urls")
+        refused = wanted.where("refused").select(
+            F.monotonically_increasing_id().alias("fetch_id"), "url", F.lit(None).cast("int").alias("status"), F.lit(REFUSED).alias("error"),
+            F.lit(None).cast("string").alias("content_type"), F.lit(None).cast("binary").alias("body"),
+            F.current_timestamp().alias("fetched_at"), F.lit(0).alias("elapsed_ms"),
+        )
         start = (fetched.agg(F.max("fetch_id")).first()[0] or 0) + 1
-        if proxies is not None:
-            routed = assign_proxies(wanted, proxies)
-            wanted = routed.select("url", F.concat("proxy_host", F.lit(":"), "proxy_port").alias("proxy"))
-        new = fetch_live(wanted.withColumn("headers", headers), transport, settings)
-        new = new.withColumn("fetch_id", F.col("fetch_id") + F.lit(start)).checkpoint()
+        # Even ids for fetched and odd ids for refused URLs.
+        new = fetch(wanted.where("not refused").select("url", "delay")).withColumn("fetch_id", F.col("fetch_id") * 2 + start)
+        new = new.unionByName(refused.withColumn("fetch_id", F.col("fetch_id") * 2 + start + 1)).checkpoint()
         new.write.mode("append").parquet(fetch_path)
         parts.append(parse_snapshot(latest_responses(new)))
         return index_links(reduce(DataFrame.unionByName, parts))
 
-    layers = [first]
-    frontier = first
-    site = fetch_missing(first)
-    for layer in range(1, _max_depth(jobs)):
-        frontier = _expand(frontier, site, layer).checkpoint()
+    layers = [first_requests(jobs).checkpoint()]
+    site = fetch_missing(layers[0])
+    for _ in range(1, max_depth(jobs)):
+        frontier = unseen_requests(layers, site).checkpoint()
         if frontier.isEmpty():
             break
         layers.append(frontier)
         site = fetch_missing(frontier)
-    requests = reduce(DataFrame.unionByName, layers).select(
-        "job_id", F.col("layer").cast("int").alias("layer"), "url", F.col("requests").cast("bigint").alias("requests")
+    return Crawl(one_request_each(layers), site)
+
+
+def replay_crawl(jobs: DataFrame, responses: DataFrame, robots_files: DataFrame, agent: str) -> DataFrame:
+    """The same crawl answered from stored fetches and robots.txt files, without waiting.
+
+    One row per job and requested URL: ``job_id, layer, url, refused, delay, status, visited`` and
+    the ``body_bytes`` of its response.  Refused URLs are never parsed, and their links not followed.
+    """
+    rules = stored(site_rules(robots_files, agent), "robots_rules")
+    current = latest_responses(responses, columns=["fetch_id", "status", "content_type", "body", "fetched_at"])
+    allowed = stored(judge_urls(current, rules).where("not refused").drop("refused", "delay"), "allowed_responses")
+    crawl = first_visits(jobs, index_links(parse_snapshot(allowed)))
+    sizes = allowed.select("url", F.octet_length("body").cast("bigint").alias("body_bytes"))
+    return judge_urls(crawl.rows(), rules).join(sizes, "url", "left").select(
+        "job_id", "layer", "url", "refused", "delay", "status", "visited", F.coalesce("body_bytes", F.lit(0)).alias("body_bytes")
+    )
+
+
+def fetch_log(requests: DataFrame) -> DataFrame:
+    """Per job and host of a crawl: fetched and refused URLs, bytes, and the mean delay of the fetched ones."""
+    fetched = ~F.col("refused")
+    return requests.groupBy("job_id", url_host("url").alias("host")).agg(
+        F.count_if(fetched).alias("requests"), F.count_if("refused").alias("refused"),
+        F.sum("body_bytes").alias("bytes"), F.avg(F.when(fetched, F.col("delay"))).alias("mean_delay"),
     )
-    return Crawl(requests, site)

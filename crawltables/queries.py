@@ -19,6 +19,7 @@ from .operators import graph, search, stats
 from .operators import tables as tb
 from .operators.batches import assign_batches as split
 from .operators.history import page_versions
+from .operators.live import fetch_log, replay_crawl
 from .plans.checks import import_links, key_violations
 from .plans.checks import validate_crawl_jobs as validate
 from .plans.ingest import ingest_responses as ingest
@@ -417,6 +418,26 @@ def assign_batches(spark: SparkSession, root: str, batch_rows: int = 1000) -> Da
     return split(read_table(spark, root, "stored_pages"), "page_id", batch_rows)
 
 
+# -- live crawls, replayed ------------------------------------------------------
+
+def _replayed(spark, root, agent):
+    return replay_crawl(_jobs(spark, root), _responses(spark, root), read_table(spark, root, "robots_files"), agent)
+
+
+def live_crawl(spark: SparkSession, root: str, agent: str = "examplebot") -> DataFrame:
+    """Every job's crawl under each site's robots.txt and through proxies, answered from stored fetches."""
+    rows = _replayed(spark, root, agent).select("job_id", "layer", "url", "refused", "status", "visited")
+    proxies, _ = px.parse_proxies(read_table(spark, root, "proxy_records"))
+    routed = px.assign_proxies(rows, proxies)
+    through = lambda column: F.when(~F.col("refused"), F.col(column)).alias(column)
+    return routed.select(*rows.columns, through("proxy_host"), through("proxy_port"))
+
+
+def live_fetch_log(spark: SparkSession, root: str, agent: str = "examplebot") -> DataFrame:
+    """Requests, robots.txt refusals, bytes and mean delay per job and host of the same crawls."""
+    return fetch_log(_replayed(spark, root, agent))
+
+
 # -- search and history -----------------------------------------------------------
 
 def search_index(spark: SparkSession, root: str) -> DataFrame:

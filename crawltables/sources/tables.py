@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from ..session import table_path
 
 __all__ = [
-    "RESPONSES", "CRAWL_JOBS", "STORED_PAGES", "STORED_LINKS", "PROXY_RECORDS",
+    "RESPONSES", "CRAWL_JOBS", "STORED_PAGES", "STORED_LINKS", "PROXY_RECORDS", "ROBOTS_FILES",
     "PAGE_TABLE", "LINK_TABLE", "REJECTS", "SCHEMAS", "read_table",
 ]
 
@@ -63,6 +63,15 @@ PROXY_RECORDS = T.StructType([
     T.StructField("xml", T.StringType()),
 ])
 
+ROBOTS_FILES = T.StructType([
+    T.StructField("robots_id", T.LongType()),
+    T.StructField("site", T.StringType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("body", T.BinaryType()),
+    T.StructField("crawl_delay", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+])
+
 # Rows a load refused, with the first limit they broke.
 REJECTS = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -78,6 +87,7 @@ SCHEMAS = {
     "stored_pages": STORED_PAGES,
     "stored_links": STORED_LINKS,
     "proxy_records": PROXY_RECORDS,
+    "robots_files": ROBOTS_FILES,
 }
 
 

@@ -10,11 +10,10 @@ after a restart finds its rows already present and appends nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.crawl import Site, crawl
-from ..operators.tables import page_rejects, page_rows
+from ..operators.crawl import Site, first_visits
+from ..operators.tables import page_rows
 from ..plans.saving import PAGE_COLUMNS, append_new, open_table
 from ..sources.tables import PAGE_TABLE
 
@@ -39,12 +38,9 @@ def start_crawl_job_stream(
     open_table(spark, appends_path, PAGE_TABLE)
 
     def crawl_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = page_rejects(page_rows(crawl(batch, site)))
-        storable = rows.where(F.col("reason").isNull()).select(
-            "page_url", "page_title", "page_html_doc", "page_content", "page_link_num", "first_layer"
-        )
+        rows = page_rows(first_visits(batch, site)).drop("offered")
         current = page_table_view(spark, stored_pages, appends_path)
-        new = append_new(storable, current, ["page_url"], "page_id", ["first_layer", "page_url"], PAGE_COLUMNS)
+        new = append_new(rows, current, ["page_url"], "page_id", ["first_layer", "page_url"], PAGE_COLUMNS)
         new.write.mode("append").parquet(appends_path)
 
     writer = jobs.writeStream.foreachBatch(crawl_batch).option("checkpointLocation", checkpoint_path)
