@@ -92,3 +92,13 @@ def test_crawl_job_stream_appends_new_pages_once(spark):
     stream = spark.readStream.schema(CRAWL_JOBS).option("maxFilesPerTrigger", 1).parquet(src)
     crawl_jobs.start_crawl_job_stream(spark, stream, site, stored, appends, ckpt).awaitTermination()
     assert sorted(spark.read.parquet(appends).collect()) == sorted(rows)
+
+
+def test_crawl_job_stream_takes_deep_crawls_and_long_titles(spark):
+    """A made-up page that links to itself 40 times, crawled 14 layers deep, with a title of 201 characters."""
+    site = crawl_ops.stored_site(fx.responses_df(spark, [(1, fx.A, 200, fx.page("t" * 201, [fx.A] * 40), 0)]))
+    src = _files(spark, fx.jobs_df(spark, [(1, fx.A, 14)]), 1)
+    appends, ckpt = scratch_path(spark, "appends"), scratch_path(spark, "ckpt")
+    stream = spark.readStream.schema(CRAWL_JOBS).parquet(src)
+    crawl_jobs.start_crawl_job_stream(spark, stream, site, spark.createDataFrame([], PAGE_TABLE), appends, ckpt).awaitTermination()
+    assert [(r.page_url, r.page_title, r.page_link_num) for r in spark.read.parquet(appends).collect()] == [(fx.A, "t" * 201, 40)]
