@@ -19,7 +19,7 @@ def _hang_larger(edges: DataFrame) -> DataFrame:
 
 def _hang_smaller(edges: DataFrame) -> DataFrame:
     """Link every node, and its neighbours below, to the smallest of them."""
-    least = stored(edges.groupBy("a").agg(F.min("b").alias("least")), "least_neighbours")
+    least = edges.groupBy("a").agg(F.min("b").alias("least"))
     moved = edges.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.union(least).distinct()
 
@@ -28,8 +28,8 @@ def components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of ``edges`` (two columns of one type) is connected with.
 
     Alternates the two star operations until every component is a star around its smallest
-    node, which is when a round changes nothing.  Each round is checkpointed, and the smallest
-    neighbours are written before they are joined, so that Spark can split a hub's rows.  Returns ``node``
+    node, which is when a round changes nothing.  Each round is checkpointed, and a hub's
+    smallest neighbour is written before it is joined, so that Spark can split the hub's rows.  Returns ``node``
     and ``component``; edges with a null end are ignored, and so is a node linked only to itself.
     """
     checkpoint_dir(edges.sparkSession)
