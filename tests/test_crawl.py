@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import crawl_fixture as fx
 from crawltables.operators import crawl as crawl_ops
-from crawltables.operators import stats
+from crawltables.operators import frontier, stats
 from crawltables.operators import tables as tb
 
 
@@ -123,3 +123,12 @@ def test_depth_histogram(crawled):
     expected = Counter((job, layer) for (job, _), layer in first.items())
     got = {(r.job_id, r.layer): r.new_urls for r in stats.depth_histogram(crawled.rows()).collect()}
     assert got == dict(expected)
+
+
+def test_requests_name_the_agent_and_refer_to_themselves(spark):
+    jobs = fx.jobs_df(spark, [(1, f" {fx.A},/rel,,{fx.B}", 2), (2, None, 1)])
+    got = frontier.build_requests(jobs, "bot/1.0").collect()
+    assert sorted(map(tuple, got)) == [
+        (1, 1, fx.A, {"User-Agent": "bot/1.0", "Referer": fx.A}),
+        (1, 4, fx.B, {"User-Agent": "bot/1.0", "Referer": fx.B}),
+    ]
