@@ -168,7 +168,7 @@ def test_main_text_has_all_slots_that_vary(spark):
         "<body><div>Welcome</div><div class=post><h1>Title {0}</h1><div class=lead>Lead {0}</div><div class=text>" + "Long {0}. " * 50 + "</div></div>"
         "<div>Seen {0} times</div><div>All rights reserved</div>"
     )
-    assert texts_of(spark, [page.format(i) for i in range(4)]) == [f"Title {i} Lead {i} " + f"Long {i}. " * 50 + f"Seen {i} times" for i in range(4)]
+    assert texts_of(spark, [page.format(i) for i in range(4)]) == [f"Title {i} Lead {i} " + (f"Long {i}. " * 50).strip() for i in range(4)]
 
 
 @pytest.mark.parametrize("page", [
@@ -177,11 +177,29 @@ def test_main_text_has_all_slots_that_vary(spark):
     "<body><form id=page><nav>Menu</nav><article>Text {0}</article><div class=ad>Buy {0}</div></form>",
     "<body><form><div class=login>Hi</div><div><p>Text {0}</div></form><footer>Page {0}</footer>",
     "<body><div class='page with-sidebar'><h1>Text {0}</h1><div class=sidebar>More {0}</div></div>",
+    "<body><div class=box><a href=/a>Item {0}</a></div><article>Text {0}</article><div class=box>By writer {0}</div>",
+    "<body><ul><li><a href=/a>Item {0}</a><li><a href=/b>Thing {0}</a><li><a href=/c>More {0}</a></ul><h1>Text</h1><p>{0}",
 ])
 def test_names_do_not_hide_what_holds_the_article(spark, page):
     assert texts_of(spark, [page.format(i) for i in range(4)]) == [f"Text {i}" for i in range(4)]
 
 
+@pytest.mark.parametrize("page", [
+    "<body><div><h1>Head {0}</h1><div class=elementor-widget><p>{1}</div></div>",
+    "<body><div class='elementor-widget elementor-widget-heading'><h1>Head {0}</h1></div><div class='elementor-widget elementor-widget-text'>{1}</div>",
+    "<body><h1>Head {0}</h1><div class='post comments-open'><p>{1}</div><div class=comments>Very nice, very nice, very nice, {0} times</div>",
+    "<body><header><h1>Site {0}</h1></header><div class=post><h1>Head {0}</h1><div class=share>Share {0}</div>{1}</div><div>By writer {0}</div>",
+])
+def test_names_around_most_text_tell_nothing(spark, page):
+    text = "A long text about things. " * 10
+    assert texts_of(spark, [page.format(i, text + str(i)) for i in range(4)]) == [f"Head {i} {text}{i}" for i in range(4)]
+
+
+def test_sections_that_many_articles_share_stay(spark):
+    pages = [f"<body><article><h1>Head {i}</h1><p>Text {i}" + "<section>How to vote</section>" * (i % 2) + "</article>" for i in range(8)]
+    assert texts_of(spark, pages) == [f"Head {i} Text {i}" + " How to vote" * (i % 2) for i in range(8)]
+
+
 def test_copies_of_an_article_are_no_template(spark):
     copy = "<body><article><p>The same<table><tr><td>Figures</table><section>Part two</section></article>"
     others = [f"<body><article><p>Other {i}</article>" for i in range(2)]
