@@ -37,14 +37,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/tables-{uuid.uuid4().hex}/{name}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared scratch folder and read it back.
+def stored(df: DataFrame, name: str, *folders: str) -> DataFrame:
+    """Write ``df`` to the shared scratch folder, in one folder for each value of the columns ``folders``, and read it back.
 
     Later steps start from the files, so a lost executor costs no earlier work, every use sees
     the same rows, and Spark knows their size when it chooses how to join them.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
