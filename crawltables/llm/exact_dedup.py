@@ -6,6 +6,10 @@ were marked more than once.  The second pass looks each hash up: a text with a
 cell marked once is unique and passes straight through; the others are grouped
 by hash, which also clears up chance hits.
 
+A bit field never has more than 64 MB.  Hashes of more texts than one field is made
+for are split into ranges, each with a field of its own; the rows are written by range
+first, so that both passes of a range read its rows alone.
+
 Of equal texts the one with the most characters stays, then the smallest doc_id
 (null last); of fully repeated rows, one.  Null text counts as empty, and all
 empty texts are equal.
@@ -14,6 +18,7 @@ empty texts are equal.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +31,7 @@ __all__ = ["exact_copies", "drop_exact_copies", "document_copies"]
 
 #: Cells of the bit field per text; about 1 in 70 unique texts is then grouped needlessly.
 CELLS_PER_TEXT = 16
-#: Most cells, so that the broadcast field never exceeds 64 MB.  With more texts than it is made
-#: for (34 million), more unique texts are grouped needlessly; results stay the same.
+#: Most cells of one field, which is broadcast: 64 MB, for 34 million texts.
 MOST_CELLS = 1 << 29
 _SEGMENT = 1 << 16
 
@@ -43,9 +47,19 @@ def _cells(hashes: pa.Array, n_cells: int) -> np.ndarray:
     return ((halves * np.uint64(n_cells)) >> np.uint64(32)).astype(np.int64)
 
 
-def _may_repeat(digests: DataFrame, n_texts: int, most_cells: int) -> Callable[[Column], Column]:
+def _by_range(rows: DataFrame, n_texts: int, most_cells: int, name: str) -> list[DataFrame]:
+    """The rows in as many ranges of ``digest`` as fields are needed; equal digests share a range."""
+    n_ranges = -(-n_texts * CELLS_PER_TEXT // most_cells) or 1
+    if n_ranges == 1:
+        return [rows]
+    part = F.pmod(F.xxhash64(F.lit("range"), "digest"), F.lit(n_ranges)).cast("int")
+    split = stored(rows.withColumn("digest_range", part), name, "digest_range")
+    return [split.where(F.col("digest_range") == i).drop("digest_range") for i in range(n_ranges)]
+
+
+def _may_repeat(digests: DataFrame, n_texts: int) -> Callable[[Column], Column]:
     """From a column ``digest``, a test that is true for every digest that occurs twice and for few others."""
-    n_cells = _SEGMENT * -(-min(most_cells, max(1, n_texts) * CELLS_PER_TEXT) // _SEGMENT)
+    n_cells = _SEGMENT * -(-max(1, n_texts) * CELLS_PER_TEXT // _SEGMENT)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,7 +108,12 @@ def exact_copies(
         ),
         "text_digests",
     )
-    may_repeat = _may_repeat(rows, rows.count(), most_cells)
+    return reduce(DataFrame.unionByName, map(_copies, _by_range(rows, rows.count(), most_cells, "digest_ranges")))
+
+
+def _copies(rows: DataFrame) -> DataFrame:
+    """``exact_copies`` of the digests of one range."""
+    may_repeat = _may_repeat(rows, rows.count())
     best = F.struct(-F.col("length"), F.col("doc_id").isNull(), F.col("doc_id").alias("keep_id"), F.col("row").alias("keep_row"))
     # Written first, so that the join below shuffles both sides and Spark can split a hot text.
     groups = stored(
@@ -124,13 +143,15 @@ def drop_exact_copies(
 
     Each task keeps one document of each repeated text before anything is shuffled.
     """
-    rows = docs.select(F.struct("*").alias("doc"), _digest(F.col(text)).alias("digest"))
-    may_repeat = _may_repeat(rows.select("digest"), docs.count(), most_cells)
     order = F.struct(-F.coalesce(F.length(f"doc.{text}"), F.lit(0)), F.col(f"doc.{doc_id}").isNull(), F.col(f"doc.{doc_id}"))
-    first = (
-        rows.where(may_repeat(F.col("digest"))).groupBy("digest").agg(F.min_by("doc", order).alias("doc")).select("doc.*")
-    )
-    return rows.where(~may_repeat(F.col("digest"))).select("doc.*").union(first)
+
+    def first_of_copies(rows: DataFrame) -> DataFrame:
+        may_repeat = _may_repeat(rows.select("digest"), rows.count())
+        first = rows.where(may_repeat(F.col("digest"))).groupBy("digest").agg(F.min_by("doc", order).alias("doc"))
+        return rows.where(~may_repeat(F.col("digest"))).select("doc.*").union(first.select("doc.*"))
+
+    rows = docs.select(F.struct("*").alias("doc"), _digest(F.col(text)).alias("digest"))
+    return reduce(DataFrame.union, map(first_of_copies, _by_range(rows, docs.count(), most_cells, "documents_by_range")))
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

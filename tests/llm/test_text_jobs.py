@@ -84,6 +84,19 @@ def test_repeated_passages(docs, rows):
     assert {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in got} == want
 
 
+def test_exact_copies_of_more_texts_than_one_field_is_made_for(spark):
+    """Each range has its own bit field, so few unique texts are grouped, however many there are."""
+    docs = spark.range(60_000).selectExpr("id as doc_id", "concat('text ', id div 2 + if(id < 59000, id, 0)) as text")
+    facts = lambda df: sorted(map(tuple, df.collect()))
+    whole = facts(exact_dedup.exact_copies(docs))
+    assert facts(exact_dedup.exact_copies(docs, most_cells=1 << 18)) == whole
+    assert facts(exact_dedup.drop_exact_copies(docs, most_cells=1 << 18).select("doc_id")) == sorted((r[0],) for r in whole if r[3])
+    digests = docs.where("doc_id < 59000").select(F.sha2("text", 256).alias("digest"))
+    ranges = exact_dedup._by_range(digests, 59_000, 1 << 18, "ranges")
+    grouped = [part.where(exact_dedup._may_repeat(part, part.count())(F.col("digest"))).count() for part in ranges]
+    assert len(ranges) == 4 and sum(grouped) < 59_000 / 40
+
+
 def test_tokens_equal_tiktoken_and_decode(spark, docs, rows):
     plain = tiktoken.Encoding(
         "plain", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(RANKS), special_tokens={}
