@@ -14,6 +14,8 @@ the root's probability and K the strength of that prior.  Every state's probabil
 Counts cover all training texts and grow with them, so no task holds them all.
 Documents are dealt into blocks of bounded size; a block asks for the counts of its own
 words and pairs, once each, and builds the part of the automaton that its texts visit.
+The texts of a block are read in many stretches side by side.  A stretch starts in the
+state that the word before it leads to.
 
 Tokens are runs of anything but white space, with A-Z in lower case, and one end per
 text.  Null and empty texts have the end alone.  Rows that share an id are texts of their own.
@@ -38,6 +40,8 @@ __all__ = ["score_texts", "document_likelihoods"]
 PRIOR = 100.0
 _END = np.uint64(0x5851F42D4C957F2D)
 _WORDS = 0
+#: Tokens of a stretch.
+STRETCH = 1024
 
 
 @dataclass
@@ -65,6 +69,43 @@ def _tokens(texts: pa.ChunkedArray) -> Tokens:
     return Tokens(word, np.concatenate([[_END], word])[:-1].astype(np.uint64), np.concatenate([np.zeros(0, np.int64), *owners]))
 
 
+class Automaton:
+    """States, arcs and failure arcs over words numbered from 0; state i follows word i, and the last state is the root.
+
+    Weights are log10 probabilities.  ``times`` has the training count of every word, ``places`` those of all
+    words with one more for each word and for the unknown.  Arcs are ``state * len(times) + word``, with their counts.
+    """
+
+    def __init__(self, times: np.ndarray, places: int, arcs: np.ndarray, arc_times: np.ndarray, prior: float) -> None:
+        self.n = len(times)
+        share = (times + 1) / places
+        self.root = np.log10(share)
+        self.failure = np.log10(prior / (np.append(times, 0) + prior))
+        self.next = np.where(times > 0, np.arange(self.n), self.n)
+        self.arcs, first = np.unique(arcs, return_index=True)
+        state, word = np.divmod(self.arcs, self.n)
+        self.weight = np.log10((arc_times[first] + prior * share[word]) / (times[state] + prior))
+        # One that no state has, so that every search ends at an arc.
+        self.arcs, self.weight = np.append(self.arcs, np.iinfo(np.int64).max), np.append(self.weight, 0.0)
+
+    def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read one word in each state: its weight, by an arc or else by the failure arc and the root, and the next state."""
+        wanted = state * self.n + word
+        arc = np.searchsorted(self.arcs, wanted)
+        return np.where(self.arcs[arc] == wanted, self.weight[arc], self.failure[state] + self.root[word]), self.next[word]
+
+    def read(self, words: np.ndarray, start: int) -> np.ndarray:
+        """The weight of every word of a sequence, from the state after the word ``start``."""
+        n_stretches = -(-len(words) // STRETCH)
+        side_by_side = np.zeros((n_stretches, STRETCH), np.int64)
+        side_by_side.ravel()[: len(words)] = words
+        state = self.next[np.append(start, side_by_side[:-1, -1])]
+        weights = np.empty((STRETCH, n_stretches))
+        for i, word in enumerate(np.ascontiguousarray(side_by_side.T)):
+            weights[i], state = self.step(state, word)
+        return weights.T.ravel()[: len(words)]
+
+
 def _sums(values: np.ndarray, tokens: Tokens, n: int) -> np.ndarray:
     return np.bincount(tokens.text, weights=values, minlength=n)
 
@@ -94,16 +135,18 @@ def score_texts(
     def read(block: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, n = _tokens(block["text"]), len(block)
         word, arc = (counts_of(keys, answers, kind) for kind, keys in enumerate(tokens.keys()))
-        root = (word + 1) / places
-        state = np.where(tokens.state == _END, word[tokens.word == _END][0], np.concatenate([[0], word[:-1]]))
+        _, first, words = np.unique(tokens.word, return_index=True, return_inverse=True)
+        end = words[-1]  # every text ends with it, and starts in the state after it
+        arcs = np.append(end, words[:-1]) * len(first) + words
+        automaton = Automaton(word[first], places, arcs[arc > 0], arc[arc > 0], prior)
         return pa.table({
             "doc_id": block["doc_id"],
             "training": block["training"],
             "n_tokens": np.bincount(tokens.text, minlength=n),
             "n_known": _sums(word > 0, tokens, n).astype(np.int64),
             "train_tokens": np.full(n, n_train),
-            "base_score": _sums(np.log10(root), tokens, n),
-            "score": _sums(np.log10((arc + prior * root) / (state + prior)), tokens, n),
+            "base_score": _sums(automaton.root[words], tokens, n),
+            "score": _sums(automaton.read(words, end), tokens, n),
         })
 
     kind = docs.schema[doc_id].dataType.simpleString()

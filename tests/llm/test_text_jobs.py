@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -133,6 +134,29 @@ def test_language_model_probabilities(docs, rows):
         score = sum(math.log10((pairs[p] + 7 * r) / (words[p[0]] + 7)) for p, r in zip(zip([None, *own], own), root))
         assert got[i].base_score == pytest.approx(sum(map(math.log10, root)))
         assert got[i].score == pytest.approx(score)
+        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(own), sum(w in words for w in own), words.total())
+
+
+def test_automaton_of_a_language_model(monkeypatch):
+    """Words 0 to 4 are known, 5 is not, and 0 ends each made-up text."""
+    learned = [1, 2, 1, 3, 0, 4, 1, 2, 0, 0]
+    times, arcs = Counter(learned), Counter(zip([0, *learned], learned))
+    keys, counts = zip(*((h * 6 + w, n) for (h, w), n in arcs.items()))
+    model = language_model.Automaton(np.array([times[w] for w in range(6)]), len(learned) + 6, np.array(keys), np.array(counts), 2.0)
+    for state in range(7):
+        assert sum(10 ** model.step(np.array([state]), np.array([w]))[0][0] for w in range(6)) == pytest.approx(1)
+    root = {w: (times[w] + 1) / 16 for w in range(6)}
+    words = [1, 2, 5, 2, 1, 1, 3, 0, 0, 5, 5, 4, 0]
+    plain, state = [], 0
+    for w in words:
+        if (state, w) in arcs:
+            plain.append(math.log10((arcs[state, w] + 2 * root[w]) / (times[state] + 2)))
+        else:
+            plain.append((math.log10(2 / (times[state] + 2)) if state is not None else 0) + math.log10(root[w]))
+        state = w if w in times else None
+    for stretch in (1, 3, 100):
+        monkeypatch.setattr(language_model, "STRETCH", stretch)
+        assert model.read(np.array(words), 0) == pytest.approx(plain)
 
 
 def test_languages_of_held_out_texts(spark):
