@@ -1,10 +1,12 @@
 """Decoding and ingestion jobs against a plain-Python pass over the same fetch log."""
 
 import duckdb
+import pyarrow as pa
 
 from crawltables import queries
 from crawltables.functions.charset import decode_body
 from crawltables.functions.html5 import extract
+from crawltables.functions.udfs import PORTION_BYTES, PORTION_ROWS, decode_html, parse_body
 
 
 def _fetches(root):
@@ -54,3 +56,17 @@ def test_extraction_jobs(spark, odd):
     sanitized = {r.fetch_id: (r.title, r.text) for r in queries.sanitize_pages(spark, odd).collect()}
     table = str.maketrans({'"': ".", "'": ".", " ": None})
     assert sanitized == {f: (v[1].translate(table), v[2].translate(table)) for f, v in titled.items()}
+
+
+def test_batches_are_parsed_in_portions():
+    """However many bodies a batch has, only a portion of them is parsed before its results are returned."""
+    small, large = b"<title>a</title>", b"<title>b</title>" + b"x" * (PORTION_BYTES // 2)
+    bodies = [small] * (2 * PORTION_ROWS + 1) + [None] + [large] * 5
+    batch = (pa.array(bodies, pa.binary()), pa.array([None] * len(bodies), pa.string()))
+    for parse in (parse_body, decode_html):
+        portions = list(parse.func(iter([batch])))
+        assert sum(map(len, portions)) == len(bodies)
+        assert max(map(len, portions)) <= PORTION_ROWS
+        assert max(p.nbytes for p in portions) < 5 * PORTION_BYTES
+    titles = [row["title"] for p in parse_body.func(iter([batch])) for row in p.to_pylist()]
+    assert titles == ["a"] * (2 * PORTION_ROWS + 1) + [None] + ["b"] * 5
