@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crawltables.llm import toxicity
+from crawltables.llm.words import ALPHANUMERIC, Powers, slices, split
 
 
 def _texts(n, seed):
@@ -59,3 +60,15 @@ def test_toxic_documents_go_with_all_columns_kept(spark):
     assert len(ids & clean) >= 0.98 * len(clean) and len(ids - clean) <= 8
     nothing = toxicity.train_on_labels(docs.limit(0), labels.limit(0))
     assert toxicity.drop_toxic(docs.limit(0), nothing).count() == 0
+
+
+def test_every_labelled_text_is_learned_from(spark):
+    """Made-up words that ten of many thousand labelled texts have are all known to the model."""
+    rare = [f"{chr(97 + i)}oddity{i}" for i in range(20)]
+    word = F.when(F.col("doc_id") < 200, F.element_at(F.array(*map(F.lit, rare)), (F.col("doc_id") % 20 + 1).cast("int"))).otherwise("common")
+    docs = spark.range(24_000).toDF("doc_id").select("doc_id", F.concat_ws(" ", F.lit("some"), word).alias("text"), F.lit("en").alias("lang"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 50 > 0).cast("int").alias("toxic"))
+    model = toxicity.train_on_labels(docs, labels, 1)
+    [(_, data, offsets)] = slices(pa.array(rare))
+    rows, starts = model.find(split(data, offsets, ALPHANUMERIC, Powers()))
+    assert (rows[0, starts[:-1]] > 0).all()
