@@ -17,7 +17,7 @@ import hashlib
 import os
 import struct
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -38,6 +38,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Pieces whose ids each task remembers; when full, it starts afresh.
 REMEMBERED = 200_000
+#: Characters of texts whose new pieces are encoded in one call, as each call starts threads of its own.
+TOGETHER = 1 << 18
 
 # Bytes as characters that no normaliser or white-space rule touches.
 _CHARS = [chr(0x100 + b) for b in range(256)]
@@ -104,26 +106,50 @@ class ByteBpe:
             found[piece] = tuple(self.by_piece[i - 1] for i in ids)
         return found
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text."""
-        pieces = self.pieces(text)
+    def _known(self, pieces: set[str]) -> dict[str, tuple[int, ...]]:
+        """The ids of these pieces, and of others."""
         known = self.known
-        if new := set(pieces).difference(known):
+        if new := pieces.difference(known):
             found = self._ids(new)
             if len(known) + len(found) > REMEMBERED:
-                # This text still needs what it shares with earlier ones, however many pieces it has.
-                found |= {piece: known[piece] for piece in set(pieces).intersection(known)}
+                # These texts still need what they share with earlier ones, however many pieces they have.
+                found |= {piece: known[piece] for piece in pieces.intersection(known)}
                 known = found
                 self.known = found if len(found) <= REMEMBERED else {}
             else:
                 known.update(found)
-        return list(chain.from_iterable(map(known.__getitem__, pieces)))
+        return known
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[list[int]]:
+        """The ids of each text."""
+        for some in _together(texts):
+            pieces = [self.pieces(text) for text in some]
+            known = self._known(set(chain.from_iterable(pieces)))
+            for own in pieces:
+                yield list(chain.from_iterable(map(known.__getitem__, own)))
+
+    def encode(self, text: str) -> list[int]:
+        """The ids of one text."""
+        return next(self.encode_all([text]))
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that ids stand for."""
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+def _together(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Neighbouring texts, about ``TOGETHER`` characters at a time."""
+    some, size = [], 0
+    for text in texts:
+        some.append(text)
+        size += len(text)
+        if size >= TOGETHER:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
 def _shared(spark: SparkSession, ranks_path: str) -> str:
     """Send the rank file to every executor; returns its name there."""
     spark.sparkContext.addFile(ranks_path)
@@ -147,7 +173,7 @@ def encode(spark: SparkSession, text: Column, ranks_path: str) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteBpe(read_ranks(SparkFiles.get(name)))
         for texts in batches:
-            yield _lists(bpe.encode(t.as_py() or "") for t in texts)
+            yield _lists(bpe.encode_all(t.as_py() or "" for t in texts))
 
     return ids(text)
 
@@ -166,10 +192,8 @@ def encode_checked(spark: SparkSession, text: Column, ranks_path: str) -> Column
             same = []
 
             def encoded() -> Iterator[list[int]]:
-                for value in texts:
-                    text = value.as_py() or ""
-                    ids = bpe.encode(text)
-                    same.append(bpe.decode(ids) == text.encode())
+                for text, ids in zip(texts, bpe.encode_all(t.as_py() or "" for t in texts)):
+                    same.append(bpe.decode(ids) == (text.as_py() or "").encode())
                     yield ids
 
             ids = _lists(encoded())
@@ -196,7 +220,7 @@ def decode(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
 def token_digests(docs: DataFrame, ranks_path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: the number of tokens, a hash of the ids, and a hash of what the ids decode to.
 
-    Texts, ids and decoded bytes stay inside the task, one document at a time.
+    Texts, ids and decoded bytes stay inside the task, a few documents at a time.
     """
     name = _shared(docs.sparkSession, ranks_path)
 
@@ -206,8 +230,7 @@ def token_digests(docs: DataFrame, ranks_path: str, doc_id: str = "doc_id", text
         numbers = {rank: str(rank) for rank in bpe.tokens}
         for texts in batches:
             rows = []
-            for text in texts:
-                ids = bpe.encode(text.as_py() or "")
+            for ids in bpe.encode_all(t.as_py() or "" for t in texts):
                 listed = ",".join(map(numbers.__getitem__, ids)).encode()
                 rows.append((len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest()))
             columns = list(zip(*rows)) or [(), (), ()]

@@ -122,6 +122,18 @@ def test_texts_with_more_pieces_than_are_remembered(monkeypatch, remembered):
         assert len(bpe.known) <= remembered
 
 
+def test_new_pieces_of_many_texts_are_encoded_in_few_calls(monkeypatch):
+    bpe = byte_bpe.ByteBpe(byte_bpe.read_ranks(RANKS))
+    texts = [f"number {n * 7919} of many" for n in range(500)] + ["", "x" * 3000]
+    alone = [bpe.encode(text) for text in texts]
+    calls, merge = [], bpe._ids
+    monkeypatch.setattr(bpe, "_ids", lambda pieces: calls.append(len(pieces)) or merge(pieces))
+    monkeypatch.setattr(byte_bpe, "TOGETHER", 2000)
+    bpe.known = {}
+    assert list(bpe.encode_all(texts)) == alone
+    assert len(calls) < 15
+
+
 def test_language_model_probabilities(docs, rows):
     learned = [i % 3 > 0 for i, _ in rows]
     tokens = [[*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for _, t in rows]
