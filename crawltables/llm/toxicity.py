@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ..session import stored, table_path
 from .counting import in_blocks
-from .store import held_out, share
+from .store import held_out, likely_matches, share
 from .words import ALPHANUMERIC, Powers, Words, hash_prefixes, slices, split
 
 __all__ = ["ToxicityModel", "train", "score", "drop_toxic", "document_toxicity", "train_on_labels"]
@@ -374,7 +374,8 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, le
     Documents that share an id all have its label.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("bigint").alias("toxic"))
-    rows = docs.select("doc_id", "text", "lang").join(known, "doc_id")
+    known = stored(known, "labels")
+    rows = likely_matches(docs.select("doc_id", "text", "lang"), known, "doc_id").join(known, "doc_id")
     rows = stored(rows.select(F.xxhash64("doc_id", "text").alias("key"), F.coalesce("text", F.lit("")).alias("text"), "lang", "toxic"), "labelled_texts")
     groups = rows.groupBy("lang").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).collect()
     n, n_toxic = sum(g.n for g in groups), sum(g.toxic for g in groups)

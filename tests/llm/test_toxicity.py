@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crawltables.llm import toxicity
+from crawltables.llm.store import likely_matches
 from crawltables.llm.words import ALPHANUMERIC, Powers, slices, split
 
 
@@ -72,3 +73,14 @@ def test_every_labelled_text_is_learned_from(spark):
     [(_, data, offsets)] = slices(pa.array(rare))
     rows, starts = model.find(split(data, offsets, ALPHANUMERIC, Powers()))
     assert (rows[0, starts[:-1]] > 0).all()
+
+
+def test_texts_without_labels_are_left_out_before_the_join(spark):
+    """Every labelled document stays, repeated ids too, and few of the others do; keys of another type leave all rows."""
+    docs = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id") - F.col("id") % 2).alias("doc_id"), F.lit("some text").alias("text"))
+    labels = spark.range(0, 20_000, 40).toDF("doc_id")
+    likely = likely_matches(docs, labels, "doc_id")
+    assert likely.join(labels, "doc_id").count() == docs.join(labels, "doc_id").count() == 999
+    assert likely.count() < 3_000
+    assert likely_matches(docs, labels.limit(0), "doc_id").count() == 0
+    assert likely_matches(docs, labels.select(F.col("doc_id").cast("int")), "doc_id").count() == 20_000
