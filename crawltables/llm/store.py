@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import TypeVar
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-__all__ = ["share", "held_out", "spread", "likely_matches"]
+__all__ = ["share", "lend", "held_out", "spread", "likely_matches"]
 
 #: Cells of the bit field per key; about 1 in 16 rows without a match then stays.
 CELLS_PER_KEY = 16
@@ -28,6 +29,16 @@ def share(spark: SparkSession, value: Value) -> Callable[[], Value]:
     return lambda: pickle.loads(packed.value)
 
 
+@contextmanager
+def lend(spark: SparkSession, value: Value) -> Iterator[Callable[[], Value]]:
+    """As ``share``, for jobs that end within the block: the copies on the disks of driver and executors go with its end."""
+    packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    try:
+        yield lambda: pickle.loads(packed.value)
+    finally:
+        packed.destroy()
+
+
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether a document belongs to the held-out fold: crc32 of its id as text; a null id counts as ''."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds == fold

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ..session import stored, table_path
 from .counting import in_blocks
-from .store import held_out, likely_matches, share
+from .store import held_out, lend, likely_matches, share
 from .words import ALPHANUMERIC, Powers, Words, hash_prefixes, slices, split
 
 __all__ = ["ToxicityModel", "train", "score", "drop_toxic", "document_toxicity", "train_on_labels"]
@@ -301,7 +301,6 @@ def _found(model: ToxicityModel, texts: pa.Array) -> Iterator[np.ndarray]:
 
 def _train_round(model: ToxicityModel, blocks: DataFrame, weights: tuple[float, float], turn: int) -> None:
     """Every block trains the model on its texts; the model becomes the mean of the results."""
-    load = share(blocks.sparkSession, model)
 
     def fit(block: pa.Table) -> pa.Table:
         own, block = load(), block.sort_by("key")
@@ -313,14 +312,14 @@ def _train_round(model: ToxicityModel, blocks: DataFrame, weights: tuple[float,
         return pa.table({"row": rows} | {f"d{i}": steps[rows, i] for i in range(DIMENSIONS)})
 
     names = [f"d{i}" for i in range(DIMENSIONS)]
-    changes = blocks.groupBy("block").applyInArrow(fit, "row bigint, " + ", ".join(f"{n} bigint" for n in names))
-    mean = stored(changes.groupBy("row").agg(*[(F.sum(n) / F.count("*") / _STEPS).alias(n) for n in names]), "mean_changes").toArrow()
+    with lend(blocks.sparkSession, model) as load:
+        changes = blocks.groupBy("block").applyInArrow(fit, "row bigint, " + ", ".join(f"{n} bigint" for n in names))
+        mean = stored(changes.groupBy("row").agg(*[(F.sum(n) / F.count("*") / _STEPS).alias(n) for n in names]), "mean_changes").toArrow()
     model.change(mean["row"].to_numpy(), np.stack([mean[n].to_numpy() for n in names], axis=1))
 
 
 def _learn_languages(model: ToxicityModel, texts: DataFrame, common: list[str]) -> None:
     """How often each language has each word, over all texts of the languages in ``common``."""
-    load = share(texts.sparkSession, model)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load()
@@ -336,8 +335,9 @@ def _learn_languages(model: ToxicityModel, texts: DataFrame, common: list[str])
     if common:
         numbers = F.array_position(F.array(*map(F.lit, common)), F.col("lang")) - 1
         spoken = texts.where(F.col("lang").isin(common)).select("text", numbers.alias("language"))
-        counts = spoken.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-        counts = stored(counts, "language_words").toArrow()
+        with lend(texts.sparkSession, model) as load:
+            counts = spoken.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+            counts = stored(counts, "language_words").toArrow()
         usual.ravel()[counts["pair"].to_numpy()] += counts["n"].to_numpy()
     usual[:, 0] = 1
     model.languages = np.log(usual / usual.sum(axis=1, keepdims=True)).T.astype(np.float32)
@@ -346,7 +346,6 @@ def _learn_languages(model: ToxicityModel, texts: DataFrame, common: list[str])
 
 def _calibrate(model: ToxicityModel, texts: DataFrame, weights: tuple[float, float], least: int) -> None:
     """Set the threshold of each language from the answers to all ``texts``."""
-    load = share(texts.sparkSession, model)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load()
@@ -356,8 +355,9 @@ def _calibrate(model: ToxicityModel, texts: DataFrame, weights: tuple[float, flo
             spoken = np.array([model.language(*f)[0] for f in found], np.int64)
             yield pa.record_batch({"language": spoken, "step": np.rint(logits * _LOGIT_STEPS).astype(np.int64), "toxic": batch["toxic"]})
 
-    answers = texts.select("text", "toxic").mapInArrow(answer, "language bigint, step bigint, toxic bigint")
-    table = answers.groupBy("language", "step").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).toArrow()
+    with lend(texts.sparkSession, model) as load:
+        answers = texts.select("text", "toxic").mapInArrow(answer, "language bigint, step bigint, toxic bigint")
+        table = answers.groupBy("language", "step").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).toArrow()
     table = table.sort_by([("language", "ascending"), ("step", "ascending")])
     spoken, steps, toxic, n = (table[c].to_numpy() for c in ("language", "step", "toxic", "n"))
     clean, toxic, logits = (n - toxic) * weights[0], toxic * weights[1], steps / _LOGIT_STEPS
@@ -376,7 +376,7 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, le
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("bigint").alias("toxic"))
     known = stored(known, "labels")
     rows = likely_matches(docs.select("doc_id", "text", "lang"), known, "doc_id").join(known, "doc_id")
-    rows = stored(rows.select(F.xxhash64("doc_id", "text").alias("key"), F.coalesce("text", F.lit("")).alias("text"), "lang", "toxic"), "labelled_texts")
+    rows = stored(rows.select(F.xxhash64("doc_id", "text").alias("key"), F.coalesce("text", F.lit("")).alias("text"), "lang", "toxic"), "labelled_texts", compression="zstd")
     groups = rows.groupBy("lang").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).collect()
     n, n_toxic = sum(g.n for g in groups), sum(g.toxic for g in groups)
     weights = (n / 2 / max(n - n_toxic, 1), n / 2 / max(n_toxic, 1))

@@ -1,6 +1,7 @@
 """Toxicity on made-up labelled texts: accuracy on texts left out, odd rows, and scores that depend on the text alone."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,16 @@ def test_every_labelled_text_is_learned_from(spark):
     assert (rows[0, starts[:-1]] > 0).all()
 
 
+def test_training_leaves_no_copies_of_the_model_on_disk(spark):
+    """Each step sends the tasks a copy of the model of over 4 MB, which goes with the step."""
+    labelled = [(i, t, "en", y) for i, (t, y) in enumerate(_texts(200, 4))]
+    docs = spark.createDataFrame(labelled, "doc_id long, text string, lang string, toxic int")
+    folder = Path(spark.sparkContext._temp_dir)
+    before = set(folder.iterdir())
+    toxicity.train_on_labels(docs, docs.select("doc_id", "toxic"), 1)
+    assert sum(f.stat().st_size for f in set(folder.iterdir()) - before) < 1 << 20
+
+
 def test_texts_without_labels_are_left_out_before_the_join(spark):
     """Every labelled document stays, repeated ids too, and few of the others do; keys of another type leave all rows."""
     docs = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id") - F.col("id") % 2).alias("doc_id"), F.lit("some text").alias("text"))
